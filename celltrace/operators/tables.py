@@ -35,6 +35,20 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a catalogued table by name, in the declared column order when given."""
     df = spark.table(name)
@@ -67,7 +81,7 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: T.StructTyp
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl}) USING parquet{parts} "
               f"LOCATION {_sql_literal(path)}")
-    if partition_by:
+    if partition_by and path_exists(spark, path):
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     return read_table(spark, name, schema.fieldNames())
 

@@ -8,6 +8,7 @@ folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
@@ -69,3 +71,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def table_location(spark: SparkSession, name: str) -> str:
     """Fixed location of a result table, so a rerun replaces it."""
     return f"{work_root(spark)}/tables/{name}"
+
+
+def state_location(spark: SparkSession, name: str, source: str) -> str:
+    """Location of a resumable job's output and progress, one per job and input.
+
+    A restarted job over the same input finds its progress again; a job over
+    another input starts from scratch instead of resuming someone else's work.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/state/{name}-{digest}"
