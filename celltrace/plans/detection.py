@@ -295,3 +295,119 @@ FROM (""" + WINDOW_PAIRS_SQL + """) w
 JOIN ebs e ON e.date_hour = '2025-03-04-10' AND w.join_key = e.msisdn
   AND e.event_time BETWEEN w.activate_time AND w.deactivate_time
 """
+
+NORMALIZED_TIGHTEST_EVENTS_SQL = """
+WITH calls AS (
+  SELECT call_id, start_ts, end_call_ts,
+    nullif(regexp_replace(regexp_replace(regexp_replace(
+      CASE WHEN call_type = 'MT' THEN to_phone_enc ELSE from_phone_enc END,
+      '^\\s+|\\s+$', '', 'g'), '^\\+', ''), '^0+', ''), '') AS join_key
+  FROM sip_invite WHERE part_date = '2025-03-04' AND part_hour = 10
+), hour_events AS (
+  SELECT *, nullif(regexp_replace(regexp_replace(regexp_replace(msisdn, '^\\s+|\\s+$', '', 'g'),
+    '^\\+', ''), '^0+', ''), '') AS match_key
+  FROM ebs WHERE date_hour = '2025-03-04-10'
+), hits AS (
+  SELECT calls.*, event_id, event_time FROM calls JOIN hour_events ON join_key = match_key AND (
+    (event_id = 'l_bearer_activate' AND event_time BETWEEN start_ts - 3 AND start_ts + 3) OR
+    (event_id = 'l_bearer_deactivate' AND event_time BETWEEN end_call_ts - 3 AND end_call_ts + 3))
+), w AS (
+  SELECT call_id, start_ts, end_call_ts, join_key,
+         max(CASE WHEN event_id = 'l_bearer_activate' THEN event_time END) AS activate_time,
+         min(CASE WHEN event_id = 'l_bearer_deactivate' THEN event_time END) AS deactivate_time
+  FROM hits GROUP BY call_id, start_ts, end_call_ts, join_key
+)
+SELECT w.call_id, w.start_ts, w.end_call_ts, w.activate_time, w.deactivate_time,
+       e.event_id, e.eci, e.msisdn, e.event_time, e.date_hour
+FROM w JOIN hour_events e ON w.join_key = e.match_key
+  AND e.event_time BETWEEN w.activate_time AND w.deactivate_time
+"""
+
+CALL_WINDOW_STATUS_SQL = """
+WITH w AS (""" + TIGHTEST_WINDOWS_SQL + """), g AS (
+  SELECT DISTINCT call_id, start_ts, end_call_ts,
+         CASE WHEN call_type = 'MT' THEN to_phone_enc ELSE from_phone_enc END AS join_key
+  FROM sip_invite WHERE part_date = '2025-03-04' AND part_hour = 10
+)
+SELECT g.call_id, g.start_ts, g.end_call_ts, g.join_key, w.activate_time, w.deactivate_time,
+  CASE WHEN g.join_key IS NULL THEN 'no_subscriber'
+       WHEN w.activate_time IS NULL AND w.deactivate_time IS NULL THEN 'no_markers'
+       WHEN w.activate_time IS NULL THEN 'no_activation'
+       WHEN w.deactivate_time IS NULL THEN 'no_deactivation'
+       WHEN w.activate_time > w.deactivate_time THEN 'inverted' ELSE 'ok' END AS status
+FROM g LEFT JOIN w ON g.call_id = w.call_id AND g.start_ts IS NOT DISTINCT FROM w.start_ts
+  AND g.end_call_ts IS NOT DISTINCT FROM w.end_call_ts AND g.join_key IS NOT DISTINCT FROM w.join_key
+"""
+
+VARIANT_ROW_COUNTS_SQL = """
+WITH t AS (SELECT call_id, count(*) AS n FROM (""" + TIGHTEST_WINDOW_EVENTS_SQL + """) GROUP BY call_id),
+p AS (SELECT call_id, count(*) AS n FROM (""" + ALL_PAIR_WINDOW_EVENTS_SQL + """) GROUP BY call_id)
+SELECT coalesce(t.call_id, p.call_id) AS call_id, coalesce(t.n, 0) AS tightest_rows,
+       coalesce(p.n, 0) AS all_pairs_rows
+FROM t FULL OUTER JOIN p ON t.call_id = p.call_id
+"""
+
+TOLERANCE_SWEEP_SQL = HOUR_INPUTS_SQL + """
+, tol AS (SELECT CAST(range AS INTEGER) AS tolerance FROM range(0, 7)),
+w AS (
+  SELECT tol.tolerance, c.call_id, c.start_ts, c.end_call_ts, c.join_key,
+    max(CASE WHEN e.event_id = 'l_bearer_activate' AND e.event_time BETWEEN c.start_ts - tol.tolerance
+             AND c.start_ts + tol.tolerance THEN e.event_time END) AS activate_time,
+    min(CASE WHEN e.event_id = 'l_bearer_deactivate' AND e.event_time BETWEEN c.end_call_ts - tol.tolerance
+             AND c.end_call_ts + tol.tolerance THEN e.event_time END) AS deactivate_time
+  FROM tol, calls c JOIN hour_events e ON c.join_key = e.msisdn
+  GROUP BY ALL
+), ok AS (SELECT * FROM w WHERE activate_time <= deactivate_time),
+r AS (
+  SELECT ok.tolerance, count(*) AS n_rows FROM ok JOIN hour_events e ON ok.join_key = e.msisdn
+    AND e.event_time BETWEEN ok.activate_time AND ok.deactivate_time GROUP BY ok.tolerance
+), s AS (
+  SELECT tolerance, count(*) AS n_windows, count(DISTINCT call_id) AS n_calls FROM ok GROUP BY tolerance
+)
+SELECT tol.tolerance, coalesce(s.n_windows, 0) AS n_windows, coalesce(s.n_calls, 0) AS n_calls,
+       coalesce(r.n_rows, 0) AS n_rows
+FROM tol LEFT JOIN s USING (tolerance) LEFT JOIN r USING (tolerance)
+"""
+
+# Tightest-window detection of every filed hour, each hour on its own.
+ALL_HOURS_DETECTION_SQL = """
+WITH calls AS (
+  SELECT call_id, start_ts, end_call_ts, part_date || '-' || CAST(part_hour AS VARCHAR) AS call_hour,
+         CASE WHEN call_type = 'MT' THEN to_phone_enc ELSE from_phone_enc END AS join_key
+  FROM sip_invite
+), hits AS (
+  SELECT calls.*, event_id, event_time FROM calls JOIN ebs
+    ON join_key = msisdn AND call_hour = date_hour AND (
+    (event_id = 'l_bearer_activate' AND event_time BETWEEN start_ts - 3 AND start_ts + 3) OR
+    (event_id = 'l_bearer_deactivate' AND event_time BETWEEN end_call_ts - 3 AND end_call_ts + 3))
+), windows AS (
+  SELECT call_id, start_ts, end_call_ts, join_key, call_hour,
+         max(CASE WHEN event_id = 'l_bearer_activate' THEN event_time END) AS activate_time,
+         min(CASE WHEN event_id = 'l_bearer_deactivate' THEN event_time END) AS deactivate_time
+  FROM hits GROUP BY call_id, start_ts, end_call_ts, join_key, call_hour
+)
+SELECT w.call_id, w.start_ts, w.end_call_ts, w.activate_time, w.deactivate_time,
+       e.event_id, e.eci, e.msisdn, e.event_time, e.date_hour
+FROM windows w JOIN ebs e ON w.join_key = e.msisdn AND w.call_hour = e.date_hour
+  AND e.event_time BETWEEN w.activate_time AND w.deactivate_time
+"""
+
+DAY_ALL_PAIRS_DETECTION_SQL = """
+WITH calls AS (
+  SELECT call_id, start_ts, end_call_ts, part_date || '-' || CAST(part_hour AS VARCHAR) AS call_hour,
+         CASE WHEN call_type = 'MT' THEN to_phone_enc ELSE from_phone_enc END AS join_key
+  FROM sip_invite WHERE part_date = '2025-03-04'
+), acts AS (
+  SELECT calls.*, event_time AS activate_time FROM calls JOIN ebs ON join_key = msisdn
+    AND call_hour = date_hour
+    AND event_id = 'l_bearer_activate' AND event_time BETWEEN start_ts - 3 AND start_ts + 3
+), pairs AS (
+  SELECT acts.*, event_time AS deactivate_time FROM acts JOIN ebs ON join_key = msisdn
+    AND call_hour = date_hour
+    AND event_id = 'l_bearer_deactivate' AND event_time BETWEEN end_call_ts - 3 AND end_call_ts + 3
+)
+SELECT p.call_id, p.start_ts, p.end_call_ts, p.activate_time, p.deactivate_time,
+       e.event_id, e.eci, e.msisdn, e.event_time, e.date_hour
+FROM pairs p JOIN ebs e ON p.join_key = e.msisdn AND p.call_hour = e.date_hour
+  AND e.event_time BETWEEN p.activate_time AND p.deactivate_time
+"""

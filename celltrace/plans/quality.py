@@ -158,7 +158,7 @@ def call_rule_flags() -> dict[str, F.Column]:
     start, end = F.col("start_ts"), F.col("end_call_ts")
     return {
         "bad_call_type": F.col("call_type").isNull() | ~F.col("call_type").isin("MO", "MT"),
-        "no_subscriber": key.isNull() | (F.trim(key) == ""),
+        "no_subscriber": key.isNull() | key.rlike(r"^\s*$"),
         "missing_end": end.isNull(),
         "end_before_start": F.coalesce(end < start, F.lit(False)),
         "misfiled": start.isNotNull() & ~(F.col("part_date").eqNullSafe(utc_day(start))
@@ -303,3 +303,88 @@ SELECT source, format, count(*) AS n_rows FROM c GROUP BY source, format
 DEDUPED_CALL_END_SQL = """
 SELECT call_id, max(end_call_ts) AS end_call_ts FROM sip_invite GROUP BY call_id
 """
+
+# Epoch seconds to the UTC filing labels, in DuckDB.
+_DAY = "strftime(make_timestamp({t} * 1000000), '%Y-%m-%d')"
+_HOUR = "hour(make_timestamp({t} * 1000000))"
+
+CALL_RULE_VIOLATIONS_SQL = """
+WITH r AS (
+  SELECT *, count(*) AS copies FROM sip_invite GROUP BY ALL
+), v AS (
+  SELECT call_id, count(*) > 1 AS conflicting FROM r GROUP BY call_id
+), f AS (
+  SELECT r.call_id,
+    r.call_type IS NULL OR r.call_type NOT IN ('MO', 'MT') AS bad_call_type,
+    coalesce(regexp_full_match(CASE WHEN r.call_type = 'MT' THEN r.to_phone_enc ELSE r.from_phone_enc END,
+                               '\\s*'), true) AS no_subscriber,
+    r.end_call_ts IS NULL AS missing_end,
+    coalesce(r.end_call_ts < r.start_ts, false) AS end_before_start,
+    r.start_ts IS NOT NULL AND (r.part_date IS DISTINCT FROM """ + _DAY.format(t="r.start_ts") + """
+      OR r.part_hour IS DISTINCT FROM """ + _HOUR.format(t="r.start_ts") + """) AS misfiled,
+    r.copies > 1 AS duplicate_row, v.conflicting AS conflicting_versions
+  FROM r JOIN v USING (call_id)
+)
+SELECT DISTINCT call_id, 'bad_call_type' AS rule FROM f WHERE bad_call_type
+UNION SELECT call_id, 'no_subscriber' FROM f WHERE no_subscriber
+UNION SELECT call_id, 'missing_end' FROM f WHERE missing_end
+UNION SELECT call_id, 'end_before_start' FROM f WHERE end_before_start
+UNION SELECT call_id, 'misfiled' FROM f WHERE misfiled
+UNION SELECT call_id, 'duplicate_row' FROM f WHERE duplicate_row
+UNION SELECT call_id, 'conflicting_versions' FROM f WHERE conflicting_versions
+"""
+
+_EVENT_LABEL = (_DAY.format(t="event_time") + " || '-' || CAST(" + _HOUR.format(t="event_time")
+                + " AS VARCHAR)")
+
+EVENT_RULE_COUNTS_SQL = """
+WITH f AS (
+  SELECT date_hour,
+    msisdn IS NULL AS null_msisdn,
+    msisdn IS NOT NULL AND NOT regexp_full_match(msisdn, '\\+0[0-9]{10}') AS bad_msisdn,
+    event_id IS NULL OR event_id NOT IN ('l_bearer_activate', 'request', 'l_bearer_deactivate',
+                                         'l_handover', 'l_tau') AS unknown_event,
+    imsi IS NULL AS null_imsi, eci IS NULL AS null_eci,
+    event_time IS NOT NULL AND date_hour IS DISTINCT FROM """ + _EVENT_LABEL + """ AS late
+  FROM ebs
+), u AS (
+  SELECT date_hour, 'null_msisdn' AS rule FROM f WHERE null_msisdn
+  UNION ALL SELECT date_hour, 'bad_msisdn' FROM f WHERE bad_msisdn
+  UNION ALL SELECT date_hour, 'unknown_event' FROM f WHERE unknown_event
+  UNION ALL SELECT date_hour, 'null_imsi' FROM f WHERE null_imsi
+  UNION ALL SELECT date_hour, 'null_eci' FROM f WHERE null_eci
+  UNION ALL SELECT date_hour, 'late' FROM f WHERE late
+)
+SELECT date_hour, rule, count(*) AS n_rows FROM u GROUP BY date_hour, rule
+"""
+
+LATE_EVENT_PROFILE_SQL = """
+WITH e AS (
+  SELECT date_hour, """ + _EVENT_LABEL + """ AS event_hour, event_time // 3600 AS event_hour_index
+  FROM ebs WHERE event_time IS NOT NULL AND date_hour IS NOT NULL
+)
+SELECT date_hour, event_hour, count(*) AS n_rows,
+       CAST(epoch(TRY_CAST(left(date_hour, 10) AS DATE)) // 3600
+            + TRY_CAST(substr(date_hour, 12) AS BIGINT) - min(event_hour_index) AS BIGINT) AS hours_late
+FROM e WHERE date_hour <> event_hour GROUP BY date_hour, event_hour
+"""
+
+IMSI_MSISDN_MISMATCH_SQL = """
+WITH p AS (
+  SELECT DISTINCT imsi, msisdn,
+    nullif(regexp_replace(regexp_replace(regexp_replace(msisdn, '^\\s+|\\s+$', '', 'g'), '^\\+', ''),
+                          '^0+', ''), '') AS number
+  FROM ebs WHERE imsi IS NOT NULL AND msisdn IS NOT NULL
+)
+SELECT imsi, count(*) AS n_raw, count(DISTINCT number) AS n_numbers FROM p GROUP BY imsi
+HAVING count(*) >= 2 OR count(DISTINCT number) >= 2
+"""
+
+FIRST_CALLS_IN_COLUMN_ORDER_SQL = """
+SELECT * FROM sip_invite
+ORDER BY call_id NULLS FIRST, start_ts NULLS FIRST, response_ts NULLS FIRST, ringing_ts NULLS FIRST,
+  answer_ts NULLS FIRST, end_call_ts NULLS FIRST, stop_method NULLS FIRST, stop_reason NULLS FIRST,
+  to_phone_enc NULLS FIRST, from_phone_enc NULLS FIRST, call_state NULLS FIRST, call_type NULLS FIRST,
+  part_date NULLS FIRST, part_hour NULLS FIRST
+LIMIT 5
+"""
