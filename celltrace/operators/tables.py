@@ -102,7 +102,13 @@ def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType
     """
     spark = df.sparkSession
     ensure_table(spark, name, path, schema, [partition_col])
+    stale = None
     if values is not None:
+        # Only partitions the catalog already publishes can hold stale rows;
+        # asking the catalog is metadata only.  On a first run nothing needs
+        # clearing and the rows are written in a single pass.
+        stale = set(values) & set(published_values(spark, name, partition_col))
+    if stale:
         # The rows are needed twice: once for the write, once to see which
         # partitions they filled.  Keep them rather than recompute the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -117,10 +123,10 @@ def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType
                   f"SELECT {', '.join(f'`{c}`' for c in data_cols)}, `{partition_col}` FROM {view}")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    if values is None:
+    if not stale:
         return
     try:
-        _clear_missing(spark, df, name, schema, partition_col, data_cols, values)
+        _clear_missing(spark, df, name, schema, partition_col, data_cols, sorted(stale))
     finally:
         df.unpersist()
 
@@ -141,6 +147,12 @@ def _clear_missing(spark, df, name, schema, partition_col, data_cols, values) ->
     spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {specs}")
 
 
+def published_values(spark: SparkSession, name: str, partition_col: str) -> list[str]:
+    """Values of a single partition column that the catalog publishes for a table."""
+    prefix = f"{partition_col}="
+    return [p[len(prefix):] for p in list_partitions(spark, name) if p.startswith(prefix)]
+
+
 def list_partitions(spark: SparkSession, name: str) -> list[str]:
     """Partition specs the catalog publishes for a table, as ``col=value/...`` strings."""
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()]

@@ -1,8 +1,12 @@
 """Cheap approximate statistics for the whole event and call history.
 
-* Distinct subscribers per cell and day: HyperLogLog++ sketches
-  (``approx_count_distinct``), merged map-side, so no (cell, day, subscriber)
-  triple is ever shuffled.
+* Distinct subscribers per cell and day: 64-bit fingerprints of the phone,
+  de-duplicated map-side and counted per (cell, day).  Cells see few
+  subscribers a day, so a dense HyperLogLog sketch per group (16K registers
+  for 1% error) costs far more memory and time than the few distinct
+  fingerprints it would summarise; the fingerprint count is exact up to
+  64-bit hash collisions.  ``method="hll"`` uses HyperLogLog++ instead, for
+  groups with very many subscribers.
 * Call duration quantiles: Greenwald-Khanna style summaries
   (``percentile_approx``) with a relative rank error of 1/accuracy.
 * Heavy subscribers: a Misra-Gries frequent-items summary per input
@@ -23,13 +27,17 @@ from celltrace.plans.activity import direction
 from celltrace.sources import lake
 
 
-def distinct_subscribers_per_cell_approx(spark: SparkSession, data_dir: str,
+def distinct_subscribers_per_cell_approx(spark: SparkSession, data_dir: str, method: str = "fingerprint",
                                          relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct subscribers per (cell, UTC day)."""
     ev = (lake.read_events(spark, data_dir)
-          .where(F.col("eci").isNotNull() & F.col("msisdn").isNotNull() & F.col("event_time").isNotNull()))
-    return (ev.groupBy("eci", utc_day("event_time").alias("day"))
-            .agg(F.approx_count_distinct("msisdn", relative_sd).cast("long").alias("n_subscribers_est")))
+          .where(F.col("eci").isNotNull() & F.col("msisdn").isNotNull() & F.col("event_time").isNotNull())
+          .select("eci", utc_day("event_time").alias("day"), "msisdn"))
+    if method == "hll":
+        return (ev.groupBy("eci", "day")
+                .agg(F.approx_count_distinct("msisdn", relative_sd).cast("long").alias("n_subscribers_est")))
+    prints = ev.select("eci", "day", F.xxhash64("msisdn").alias("fp")).distinct()
+    return prints.groupBy("eci", "day").agg(F.count(F.lit(1)).alias("n_subscribers_est"))
 
 
 def call_duration_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
