@@ -21,35 +21,41 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
-                         dst: str = "dst", max_iterations: int = 1000,
-                         checkpoint_every: int = 5) -> DataFrame:
+                         dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    Minimum-label propagation: each round a node takes the least label among
-    itself and its neighbours.  Rounds stop when no label changes.  Returns
-    (node, component).
+    Each round a node first takes the least label among itself and its
+    neighbours (hooking), then the label of its label (pointer jumping).
+    Labels always name a node of the same component that is no larger, so at
+    the fixed point every component carries its minimum.  Pointer jumping
+    halves label chains each round, so long paths need far fewer rounds than
+    plain label propagation.  Every round is checkpointed, so plans stay one
+    round deep; the only value the driver sees is whether anything changed.
+    Returns (node, component).
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    adj = _undirected(edges, src, dst).cache()
-    labels = nodes.select(F.col(node).alias("u")).distinct().withColumn("label", F.col("u"))
-    labels = labels.checkpoint()
-    for i in range(1, max_iterations + 1):
-        offers = adj.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "l"), "v") \
-            .groupBy("u").agg(F.min("l").alias("offer"))
-        new = (labels.join(offers, "u", "left")
-               .select("u", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label")))
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "u") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    adj = _undirected(edges, src, dst).checkpoint()
+    labels = (nodes.select(F.col(node).alias("u")).distinct()
+              .unionByName(adj.select("u")).distinct()
+              .withColumn("label", F.col("u")).checkpoint())
+    for _ in range(max_rounds):
+        offers = (adj.join(labels.select(F.col("u").alias("v"), F.col("label").alias("l")), "v")
+                  .groupBy("u").agg(F.min("l").alias("offer")))
+        hooked = (labels.join(offers, "u", "left")
+                  .select("u", F.col("label").alias("old"),
+                          F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label")))
+        parents = hooked.select(F.col("u").alias("p"), F.col("label").alias("pl"))
+        jumped = (hooked.join(parents, hooked["label"] == parents["p"], "left")
+                  .select("u", F.least(F.col("label"), F.coalesce("pl", F.col("label"))).alias("label"),
+                          (F.least(F.col("label"), F.coalesce("pl", F.col("label"))) != F.col("old"))
+                          .alias("changed"))
+                  .checkpoint())
+        labels = jumped.select("u", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             break
-    adj.unpersist()
-    return labels.select(F.col("u").alias(node), F.col("label").alias("component"))
+    return (nodes.select(F.col(node).alias("u")).distinct().join(labels, "u")
+            .select(F.col("u").alias(node), F.col("label").alias("component")))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",

@@ -62,6 +62,26 @@ def subscriber_top_cell(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("_top.n").alias("top_events"), "n_events")
 
 
+def next_in_order(df: DataFrame, key: str, time: str, tie: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``next_time`` and ``next_tie``: the following row per key in (time, tie) order.
+
+    A window over a whole key would put a hot key in one task, so rows are
+    ordered within (key, time bucket), and the last row of a bucket takes the
+    first row of the key's next non-empty bucket.  That second window runs
+    over one row per bucket, so it stays small however many rows a key has.
+    """
+    bucket = floor_div(time, bucket_seconds)
+    rows = df.withColumn("_b", bucket)
+    inner = Window.partitionBy(key, "_b").orderBy(time, tie)
+    rows = rows.select("*", F.lead(time).over(inner).alias("_nt"), F.lead(tie).over(inner).alias("_nk"))
+    heads = rows.groupBy(key, "_b").agg(F.min(F.struct(F.col(time).alias("t"), F.col(tie).alias("k"))).alias("_h"))
+    following = heads.select(key, "_b", F.lead("_h").over(Window.partitionBy(key).orderBy("_b")).alias("_nh"))
+    return (rows.join(following, [key, "_b"], "left")
+            .select(*df.columns,
+                    F.coalesce("_nt", F.col("_nh.t")).alias("next_time"),
+                    F.when(F.col("_nt").isNotNull(), F.col("_nk")).otherwise(F.col("_nh.k")).alias("next_tie")))
+
+
 def bearer_sessions(spark: SparkSession, data_dir: str, bin_size: int = 900) -> DataFrame:
     """Sessions from each subscriber's bearer activations to the next deactivation.
 
@@ -77,13 +97,10 @@ def bearer_sessions(spark: SparkSession, data_dir: str, bin_size: int = 900) ->
              .select("msisdn", F.col("event_time").alias("t"),
                      F.when(F.col("event_id") == ACTIVATE, 0).otherwise(1).alias("kind"))
              .distinct())
-    # The window runs over distinct marker times only, not over all events.
-    w = Window.partitionBy("msisdn").orderBy("t", "kind")
-    sess = (marks.select("msisdn", "t", "kind", F.lead("kind").over(w).alias("next_kind"),
-                         F.lead("t").over(w).alias("next_t"))
+    sess = (next_in_order(marks, "msisdn", "t", "kind")
             .where(F.col("kind") == 0)
             .select("msisdn", F.col("t").alias("start_time"),
-                    F.when(F.col("next_kind") == 1, F.col("next_t")).alias("end_time")))
+                    F.when(F.col("next_tie") == 1, F.col("next_time")).alias("end_time")))
     e = ev.select(F.col("msisdn").alias("e_msisdn"), "event_time", "eci")
     inside = interval_join(sess.where(F.col("end_time").isNotNull()), e, on=[("msisdn", "e_msisdn")],
                            lo="start_time", hi="end_time", time="event_time", bin_size=bin_size)
