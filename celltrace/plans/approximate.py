@@ -9,17 +9,13 @@
   groups with very many subscribers.
 * Call duration quantiles: Greenwald-Khanna style summaries
   (``percentile_approx``) with a relative rank error of 1/accuracy.
-* Heavy subscribers: a Misra-Gries frequent-items summary per input
-  partition, merged in one small aggregation.  The summaries are bounded by
-  the number of counters, whatever the number of distinct subscribers.
+* Heavy subscribers: Spark's frequent-items sketch finds a short candidate
+  list in one pass; one more aggregation counts just those candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrace.functions.clock import utc_day
@@ -53,39 +49,23 @@ def call_duration_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
                     F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99")))
 
 
-def frequent_items(df: DataFrame, col: str, counters: int) -> DataFrame:
-    """Misra-Gries summary of ``col``: (item, lower-bound count); error at most rows/(counters+1)."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Misra-Gries: keep exact counts while they fit in ``counters``
-        # entries, else subtract the (counters+1)-th largest and drop the rest.
-        total = None
-        for b in batches:
-            vc = b[col].value_counts()
-            total = vc if total is None else total.add(vc, fill_value=0)
-            if len(total) > counters:
-                total = total - total.nlargest(counters + 1).iloc[-1]
-                total = total[total > 0]
-        if total is not None and len(total):
-            yield pd.DataFrame({"item": total.index.astype(str), "n": total.values.astype("int64")})
-
-    partial = df.select(col).mapInPandas(summarize, "item string, n long")
-    # Summed partition summaries undercount by at most the sum of their
-    # errors, rows/(counters+1) in total; the caller's threshold keeps the
-    # result small, so no further reduction is needed.
-    return partial.groupBy("item").agg(F.sum("n").alias("n"))
-
-
-def heavy_subscribers_approx(spark: SparkSession, data_dir: str, share: float = 0.01,
-                             counters: int = 4095) -> DataFrame:
-    """Subscribers with at least ``share`` of all events, from one summarising pass.
+def heavy_subscribers_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Subscribers with at least ``share`` of all events.
 
-    Estimates undercount by at most M/(counters+1) for M events; reporting at
-    ``share * M`` minus that error keeps every true heavy subscriber.
+    Candidates come from Spark's frequent-items sketch (Karp, Schenker and
+    Papadimitriou), which keeps at most 1/support counters per task and
+    reports every item above the support, plus possibly some below it.
+    The support is set a little under ``share``, so no heavy subscriber is
+    missed.  A second pass counts only those few candidates, exactly, and
+    the total in the same aggregation, so the estimates carry no error.
     """
     ev = lake.read_events(spark, data_dir).where(F.col("msisdn").isNotNull())
-    items = frequent_items(ev, "msisdn", counters)
-    total = ev.agg(F.count(F.lit(1)).alias("M")).withColumn("_k", F.lit(0))
-    err = F.col("M") / F.lit(counters + 1)
-    return (items.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .where(F.col("n") >= F.lit(share) * F.col("M") - err)
-            .select(F.col("item").alias("msisdn"), F.col("n").cast("long").alias("n_events_est")))
+    # At most 1/support phone numbers: a short list, whatever the data size.
+    candidates = ev.stat.freqItems(["msisdn"], share * 0.9).first()[0] or []
+    counts = (ev.select(F.when(F.col("msisdn").isin(candidates), F.col("msisdn")).alias("msisdn"))
+              .groupBy("msisdn").agg(F.count(F.lit(1)).alias("n")))
+    # One row per candidate plus one for all others: the total needs no second scan.
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("M", total)
+            .where(F.col("msisdn").isNotNull() & (F.col("n") >= F.lit(share) * F.col("M")))
+            .select("msisdn", F.col("n").cast("long").alias("n_events_est")))

@@ -43,7 +43,7 @@ JOBS = [detection.cell_detect_normalized, detection.bearer_window_tightest, dete
         activity.call_setup_times, activity.overlapping_calls, quality.validate_calls,
         quality.validate_events, quality.late_event_profile, quality.imsi_msisdn_mismatch,
         quality.dedupe_calls, approximate.distinct_subscribers_per_cell_approx,
-        approximate.call_duration_quantiles_approx]
+        approximate.call_duration_quantiles_approx, approximate.heavy_subscribers_approx]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
