@@ -49,6 +49,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def cluster_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``key`` and sort each partition by it.
+
+    Joins and aggregations get this layout from the planner; it is useful
+    before a write, so each file holds whole keys in order and its min/max
+    statistics let readers skip files when filtering on the key.
+    """
+    parts = df.repartition(partitions, key) if partitions else df.repartition(key)
+    return parts.sortWithinPartitions(key)
+
+
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a catalogued table by name, in the declared column order when given."""
     df = spark.table(name)

@@ -159,12 +159,15 @@ def call_setup_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(answer).cast("double").alias("avg_answer_delay"))
 
 
-def overlapping_calls(spark: SparkSession, data_dir: str, bin_size: int = 3600) -> DataFrame:
+def overlapping_calls(spark: SparkSession, data_dir: str, bin_size: int = 300) -> DataFrame:
     """Pairs of calls of one subscriber whose spans share at least one second.
 
     Spans are binned by time and paired only inside a shared bin; a pair is
     kept in the one bin that holds the start of its overlap, so it is found
-    once without comparing calls that are far apart in time.
+    once without comparing calls that are far apart in time.  With bins about
+    as long as a call, the pairs compared in a bin are the calls actually
+    running then, so a subscriber with many short calls in a row is not
+    compared pair by pair across the hour.
     """
     spans = (lake.read_calls(spark, data_dir)
              .select(subscriber_key().alias("join_key"), "call_id", "start_ts", "end_call_ts")

@@ -144,6 +144,21 @@ def cell_detect_day_all_pairs(spark: SparkSession, data_dir: str, date: str = DE
     return run_day(spark, data_dir, date, ALL_PAIRS, "cell_detect_daily_all_pairs", tolerance)
 
 
+def cell_detect_from_tables(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
+                            hour: int = DEFAULT_HOUR, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:
+    """Tightest-window detection read from the partitioned call and event tables.
+
+    The raw files are loaded into the catalogued tables partitioned by filing
+    hour (as the ingest jobs do), and the detection then reads them by name, so
+    partition pruning limits both scans to the one hour's folders.
+    """
+    from celltrace.plans import ingest
+    ingest.ingest_call_table(lake.read_calls(spark, data_dir))
+    ingest.ingest_events(spark, data_dir)
+    return detect_hour(spark.table(ingest.CALL_TABLE), spark.table(ingest.EVENT_TABLE), date, hour,
+                       TIGHTEST, tolerance)
+
+
 # ---------------------------------------------------------------- windows only
 
 def _hour_inputs(spark: SparkSession, data_dir: str, date: str, hour: int):

@@ -43,3 +43,8 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "user_updates"), schemas.USER_UPDATES)
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A typed table from literal rows (small reference data, tests, seeds)."""
+    return spark.createDataFrame(rows, schema)

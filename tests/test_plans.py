@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from celltrace.plans import activity, approximate, call_analytics, detection, quality
 from celltrace.sources import lake
-from tests.conftest import data_dir
+from tests.conftest import assert_same_bag, data_dir, duck
 
 BAD_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -51,3 +53,12 @@ def test_jobs_stay_in_the_jvm_without_all_pairs_joins(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     for node in BAD_JOINS + PYTHON_NODES:
         assert node not in plan, node
+
+
+def test_detection_from_tables_prunes_partitions(spark):
+    d = data_dir("sf0.01")
+    df = detection.cell_detect_from_tables(spark, d)
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)", _plan(df))
+    assert any("part_date" in f and "2025-03-04" in f for f in filters)
+    assert any(re.search(r"date_hour#\d+ = 2025-03-04-10", f) for f in filters)
+    assert_same_bag(df.collect(), duck(d).execute(detection.TIGHTEST_WINDOW_EVENTS_SQL).fetchall())

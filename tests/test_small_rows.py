@@ -150,3 +150,16 @@ def test_csv_classification(spark):
     assert good[5].start_ts == 5 and good[5].end_call_ts == -6 and good[5].response_ts is None
     reasons = {r.line_id: r.reason for r in quarantined_lines(c).collect()}
     assert reasons == {6: "field_count", 7: "bad_number", 8: "bad_number", 9: "bad_number"}
+
+
+def test_land_csv_files(spark, tmp_path):
+    from celltrace.plans.landing import land_csv_files
+    header = ",".join(schemas.CALL_COLUMNS)
+    # Made-up landed file: header, one good record with CRLF, one short record.
+    (tmp_path / "hour.csv").write_bytes(
+        (header + "\r\n7,1,2,3,4,5,BYE,NORMAL,+012,013,SUCCESS,MO,2025-03-04,10\r\n1,2,3\n").encode())
+    good = land_csv_files(spark, str(tmp_path / "hour.csv"), "landed_files_check",
+                          "landed_files_quarantine_check").collect()
+    assert [(r.call_id, r.part_hour, r.to_phone_enc) for r in good] == [(7, 10, "+012")]
+    bad = spark.table("landed_files_quarantine_check").collect()
+    assert [r.reason for r in bad] == ["field_count"]
