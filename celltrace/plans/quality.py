@@ -16,6 +16,8 @@ from celltrace import schemas
 from celltrace.functions.clock import hour_label, label_to_hour_index, utc_day, utc_hour, floor_div
 from celltrace.functions.phones import is_canonical_phone, normalize_phone, phone_format, subscriber_key
 from celltrace.operators.bearer import bearer_markers
+from celltrace.operators.tables import write_table
+from celltrace.session import table_location
 from celltrace.sources import lake, scans
 from celltrace.plans.detection import DEFAULT_DATE, DEFAULT_HOUR
 
@@ -116,9 +118,17 @@ def event_rule_flags(events: DataFrame) -> dict[str, F.Column]:
     }
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per filed hour, how many events break each rule (a row may break several)."""
+def validate_events(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
+    """Per filed hour, how many events break each rule (a row may break several).
+
+    With ``quarantine``, rows breaking a rule other than ``late`` are written
+    to the ``events_quarantine`` table and the rest to ``events_clean``.
+    """
     ev = lake.read_events(spark, data_dir)
+    if quarantine:
+        clean, bad = split_events(ev)
+        write_table(bad, "events_quarantine", table_location(spark, "events_quarantine"), ["date_hour"])
+        write_table(clean, "events_clean", table_location(spark, "events_clean"), ["date_hour"])
     flags = event_rule_flags(ev)
     counts = ev.groupBy("date_hour").agg(
         *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(r) for r, c in flags.items()])
@@ -176,9 +186,19 @@ def call_flags(calls: DataFrame) -> DataFrame:
     return flagged.join(versions, "call_id", "left")
 
 
-def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each (call_id, rule) broken by at least one row of that call."""
-    flagged = call_flags(lake.read_calls(spark, data_dir))
+def validate_calls(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
+    """Each (call_id, rule) broken by at least one row of that call.
+
+    With ``quarantine``, every copy of a flagged row is written with its rules
+    to the ``calls_quarantine`` table and the other rows to ``calls_clean``.
+    """
+    calls = lake.read_calls(spark, data_dir)
+    if quarantine:
+        clean, bad = split_calls(calls)
+        write_table(bad, "calls_quarantine", table_location(spark, "calls_quarantine"))
+        write_table(clean, "calls_clean", table_location(spark, "calls_clean"),
+                    list(schemas.CALL_TABLE.partition_by))
+    flagged = call_flags(calls)
     rules = F.array(*[F.when(F.col(r), F.lit(r)) for r in CALL_RULES])
     return (flagged.select("call_id", F.explode(F.array_compact(rules)).alias("rule"))
             .distinct())

@@ -220,3 +220,17 @@ def test_bearer_sessions_and_activity_laws(spark):
         assert r.n_cells <= r.n_events
     top = activity.top_subscribers_by_events(spark, d).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
+
+
+def test_quarantine_splits_partition_the_input(spark):
+    d = data_dir("odd")
+    flags = quality.validate_calls(spark, d).collect()
+    clean = spark.table("calls_clean").count()
+    bad = spark.table("calls_quarantine").collect()
+    total = duck(d).execute("SELECT count(*) FROM sip_invite").fetchall()[0][0]
+    assert clean + len(bad) == total
+    flagged_ids = {r.call_id for r in flags}
+    assert {r.call_id for r in bad} <= flagged_ids and all(r.rules for r in bad)
+    quality.validate_events(spark, d).collect()
+    ev_total = duck(d).execute("SELECT count(*) FROM ebs").fetchall()[0][0]
+    assert spark.table("events_clean").count() + spark.table("events_quarantine").count() == ev_total
