@@ -187,7 +187,7 @@ def overlapping_calls(spark: SparkSession, data_dir: str, bin_size: int = 300) -
                         F.col("b.call_id").alias("call_id_b")).distinct()
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 SUBSCRIBER_HOURLY_EVENTS_SQL = """
 SELECT msisdn, date_hour, count(*) AS n_events, count(DISTINCT eci) AS n_cells

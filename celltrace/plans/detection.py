@@ -260,9 +260,9 @@ def tolerance_sensitivity(spark: SparkSession, data_dir: str, date: str = DEFAUL
                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 # The hour's calls, their subscriber key and the hour's events, in DuckDB /
-# Spark SQL over the raw tables; the reference SQL below continue this WITH.
+# Spark SQL over the raw tables; the SQL statements below continue this WITH.
 HOUR_INPUTS_SQL = """
 WITH calls AS (
   SELECT call_id, start_ts, end_call_ts,

@@ -116,7 +116,7 @@ def ingest_events(spark: SparkSession, data_dir: str, name: str = EVENT_TABLE) -
     return write_table(events, name, table_location(spark, name), ["date_hour"], schemas.EVENT_COLUMNS)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 PARTITION_ROW_COUNTS_SQL = """
 SELECT part_date, part_hour, count(*) AS n_rows FROM sip_invite GROUP BY part_date, part_hour

@@ -122,13 +122,14 @@ def validate_events(spark: SparkSession, data_dir: str, quarantine: bool = True)
     """Per filed hour, how many events break each rule (a row may break several).
 
     With ``quarantine``, rows breaking a rule other than ``late`` are written
-    to the ``events_quarantine`` table and the rest to ``events_clean``.
+    to the ``events_quarantine`` table, and ``events_clean`` is published as a
+    view of the other rows: the clean data is not copied.
     """
     ev = lake.read_events(spark, data_dir)
     if quarantine:
         clean, bad = split_events(ev)
-        write_table(bad, "events_quarantine", table_location(spark, "events_quarantine"), ["date_hour"])
-        write_table(clean, "events_clean", table_location(spark, "events_clean"), ["date_hour"])
+        write_table(bad, "events_quarantine", table_location(spark, "events_quarantine"))
+        clean.createOrReplaceTempView("events_clean")
     flags = event_rule_flags(ev)
     counts = ev.groupBy("date_hour").agg(
         *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(r) for r, c in flags.items()])
@@ -190,14 +191,14 @@ def validate_calls(spark: SparkSession, data_dir: str, quarantine: bool = True)
     """Each (call_id, rule) broken by at least one row of that call.
 
     With ``quarantine``, every copy of a flagged row is written with its rules
-    to the ``calls_quarantine`` table and the other rows to ``calls_clean``.
+    to the ``calls_quarantine`` table, and ``calls_clean`` is published as a
+    view of the other rows: the clean data is not copied.
     """
     calls = lake.read_calls(spark, data_dir)
     if quarantine:
         clean, bad = split_calls(calls)
         write_table(bad, "calls_quarantine", table_location(spark, "calls_quarantine"))
-        write_table(clean, "calls_clean", table_location(spark, "calls_clean"),
-                    list(schemas.CALL_TABLE.partition_by))
+        clean.createOrReplaceTempView("calls_clean")
     flagged = call_flags(calls)
     rules = F.array(*[F.when(F.col(r), F.lit(r)) for r in CALL_RULES])
     return (flagged.select("call_id", F.explode(F.array_compact(rules)).alias("rule"))
@@ -248,7 +249,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 PHONE_NORMALIZATION_SQL = """
 WITH raw AS (

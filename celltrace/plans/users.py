@@ -86,7 +86,7 @@ def upsert_users_batches(spark: SparkSession, data_dir: str, name: str = "users_
                          state_location(spark, name, data_dir), name)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 LATEST_USER_VERSION_SQL = """
 WITH cand AS (

@@ -46,5 +46,5 @@ def read_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A typed table from literal rows (small reference data, tests, seeds)."""
+    """A typed table from literal rows (small lookup data, tests, seeds)."""
     return spark.createDataFrame(rows, schema)
