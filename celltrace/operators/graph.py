@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.session import ensure_checkpoint_dir
+from celltrace.session import ensure_checkpoint_dir, materialize
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -35,10 +35,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    adj = _undirected(edges, src, dst).checkpoint()
-    labels = (nodes.select(F.col(node).alias("u")).distinct()
-              .unionByName(adj.select("u")).distinct()
-              .withColumn("label", F.col("u")).checkpoint())
+    adj = materialize(_undirected(edges, src, dst))
+    labels = materialize(nodes.select(F.col(node).alias("u")).distinct()
+                         .unionByName(adj.select("u")).distinct()
+                         .withColumn("label", F.col("u")))
     for _ in range(max_rounds):
         offers = (adj.join(labels.select(F.col("u").alias("v"), F.col("label").alias("l")), "v")
                   .groupBy("u").agg(F.min("l").alias("offer")))
@@ -46,11 +46,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
                   .select("u", F.col("label").alias("old"),
                           F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label")))
         parents = hooked.select(F.col("u").alias("p"), F.col("label").alias("pl"))
-        jumped = (hooked.join(parents, hooked["label"] == parents["p"], "left")
-                  .select("u", F.least(F.col("label"), F.coalesce("pl", F.col("label"))).alias("label"),
-                          (F.least(F.col("label"), F.coalesce("pl", F.col("label"))) != F.col("old"))
-                          .alias("changed"))
-                  .checkpoint())
+        jumped = materialize(
+            hooked.join(parents, hooked["label"] == parents["p"], "left")
+            .select("u", F.least(F.col("label"), F.coalesce("pl", F.col("label"))).alias("label"),
+                    (F.least(F.col("label"), F.coalesce("pl", F.col("label"))) != F.col("old")).alias("changed")))
         labels = jumped.select("u", "label")
         if jumped.where("changed").limit(1).count() == 0:
             break
@@ -74,15 +73,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     e = (edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v"))
          .agg(F.sum(weight).cast("double").alias("w")))
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
-    trans = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    nodes = (e.select(F.col("u").alias("node")).unionAll(e.select(F.col("v").alias("node")))
-             .distinct().join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")),
-                              "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))).checkpoint()
+    trans = materialize(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")))
+    nodes = materialize(
+        e.select(F.col("u").alias("node")).unionAll(e.select(F.col("v").alias("node")))
+        .distinct().join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
 
     def step(r: DataFrame) -> DataFrame:
         contrib = (trans.join(r.select(F.col("node").alias("u"), "rank"), "u")
@@ -100,7 +99,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     # checkpointed: the plan of the next step starts from stored ranks and
     # never nests earlier iterations.
     for i in range(1, max_iterations + 1):
-        nxt = step(ranks).checkpoint()
+        nxt = materialize(step(ranks))
         if i % check_every == 0 or i == max_iterations:
             delta = (nxt.join(ranks.select("node", F.col("rank").alias("old")), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])

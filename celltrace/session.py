@@ -81,3 +81,17 @@ def state_location(spark: SparkSession, name: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/state/{name}-{digest}"
+
+
+def materialize(df):
+    """Store a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    The rows are persisted first, so writing the checkpoint reads them back
+    instead of running the plan a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
