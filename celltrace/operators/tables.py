@@ -67,13 +67,18 @@ def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
 
 
 def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
-                columns: Sequence[str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None, rebalance: bool = True) -> DataFrame:
     """Replace the table ``name`` at ``path`` with ``df``, partitioned, and publish it.
 
-    Returns the table read back by name.
+    ``rebalance`` groups rows by the partition columns before writing, with
+    adaptive execution splitting large groups into files of the advisory
+    size.  Without it every task writes a small file into every partition it
+    holds.  Returns the table read back by name.
     """
     spark = df.sparkSession
     cols = list(columns or df.columns)
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.select(*cols).write.format("parquet").mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).option("path", path).saveAsTable(name))
@@ -105,7 +110,8 @@ def ensure_table(spark: SparkSession, name: str, path: str, schema: T.StructType
 
 
 def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType,
-                       partition_col: str, values: Iterable[str] | None = None) -> None:
+                       partition_col: str, values: Iterable[str] | None = None,
+                       rebalance: bool = True) -> None:
     """Replace the partitions of one partition column that ``df`` has, and clear ``values`` it lacks.
 
     ``df`` must only hold rows of partitions listed in ``values`` when
@@ -123,6 +129,8 @@ def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType
         # The rows are needed twice: once for the write, once to see which
         # partitions they filled.  Keep them rather than recompute the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     cols = schema.fieldNames()
     data_cols = [c for c in cols if c != partition_col]
     view = f"_replace_{abs(hash((name, partition_col))) % 10**9}"
