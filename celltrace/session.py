@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Layout version of resumable jobs' saved progress; a new layout starts afresh
+# instead of resuming progress written in an older one.
+STATE_FORMAT = 2
+
 # Settings every job relies on: UTC clock labels, adaptive execution for
 # coalescing and skewed joins, and no Spark web UI.
 DEFAULT_CONF = {
@@ -79,7 +83,7 @@ def state_location(spark: SparkSession, name: str, source: str) -> str:
     A restarted job over the same input finds its progress again; a job over
     another input starts from scratch instead of resuming someone else's work.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{STATE_FORMAT}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/state/{name}-{digest}"
 
 
