@@ -51,24 +51,38 @@ def marker_side(events: DataFrame, kind: str | None = None) -> DataFrame:
                     F.col("date_hour").alias("m_hour"), F.col("event_time").alias("m_time"))
 
 
-def tightest_windows(calls: DataFrame, events: DataFrame, tolerance: int = 3) -> DataFrame:
-    """One row per distinct call group with a marker in band: latest activation, earliest deactivation.
+def marker_hits(calls: DataFrame, events: DataFrame, tolerance: int) -> DataFrame:
+    """Markers in band of each call row: activations near the start, deactivations near the end.
 
-    A missing side is NULL; inverted windows are kept.  Columns: ``WINDOW_COLUMNS``.
+    One band join serves both ends: every call row becomes two bands, each
+    anchored on its end and matched only with its kind of marker.  Columns:
+    the call group, ``kind``, ``anchor`` and the marker time ``m_time``.
     """
     bands = (calls.select(*CALL_GROUP)
              .withColumn("_band", F.explode(F.array(
                  F.struct(F.lit(ACTIVATE).alias("kind"), F.col("start_ts").alias("anchor")),
                  F.struct(F.lit(DEACTIVATE).alias("kind"), F.col("end_call_ts").alias("anchor")))))
              .select(*CALL_GROUP, "_band.kind", "_band.anchor"))
-    hits = band_join(bands, marker_side(events),
+    return band_join(bands, marker_side(events),
                      on=[("join_key", "m_key"), ("call_hour", "m_hour"), ("kind", "m_kind")],
                      anchor="anchor", time="m_time", tolerance=tolerance)
-    return (hits.groupBy(*CALL_GROUP)
+
+
+def window_bounds(hits: DataFrame, *extra_keys: str) -> DataFrame:
+    """Latest activation and earliest deactivation per call group (and extra keys) of marker hits."""
+    return (hits.groupBy(*extra_keys, *CALL_GROUP)
             .agg(F.max(F.when(F.col("kind") == ACTIVATE, F.col("m_time"))).alias("activate_time"),
                  F.min(F.when(F.col("kind") == DEACTIVATE, F.col("m_time"))).alias("deactivate_time")))
 
 
+def tightest_windows(calls: DataFrame, events: DataFrame, tolerance: int = 3) -> DataFrame:
+    """One row per distinct call group with a marker in band: latest activation, earliest deactivation.
+
+    A missing side is NULL; inverted windows are kept.  Columns: ``WINDOW_COLUMNS``.
+    """
+    return window_bounds(marker_hits(calls, events, tolerance))
+
+
 def pair_windows(calls: DataFrame, events: DataFrame, tolerance: int = 3) -> DataFrame:
     """Every (activation, deactivation) pair in band per call, with ``_mult`` copies.
 

@@ -27,8 +27,9 @@ from celltrace import schemas
 from celltrace.functions.clock import filing_label
 from celltrace.functions.phones import normalize_phone, subscriber_key
 from celltrace.operators import bearer
-from celltrace.operators.range_join import band_join, interval_join
+from celltrace.operators.range_join import interval_join
 from celltrace.operators.tables import replace_partitions, write_table
+from celltrace.plans import ingest
 from celltrace.session import table_location
 from celltrace.sources import lake, scans
 
@@ -152,7 +153,6 @@ def cell_detect_from_tables(spark: SparkSession, data_dir: str, date: str = DEFA
     hour (as the ingest jobs do), and the detection then reads them by name, so
     partition pruning limits both scans to the one hour's folders.
     """
-    from celltrace.plans import ingest
     ingest.ingest_call_table(lake.read_calls(spark, data_dir))
     ingest.ingest_events(spark, data_dir)
     return detect_hour(spark.table(ingest.CALL_TABLE), spark.table(ingest.EVENT_TABLE), date, hour,
@@ -230,23 +230,12 @@ def tolerance_sensitivity(spark: SparkSession, data_dir: str, date: str = DEFAUL
     c, e = _hour_inputs(spark, data_dir, date, hour)
     tols = sorted(set(int(t) for t in tolerances))
     tol_df = spark.createDataFrame([(t,) for t in tols], "tolerance int")
-    widest = max(tols)
-    bands = (c.select(*bearer.CALL_GROUP)
-             .withColumn("_band", F.explode(F.array(
-                 F.struct(F.lit(schemas.ACTIVATE).alias("kind"), F.col("start_ts").alias("anchor")),
-                 F.struct(F.lit(schemas.DEACTIVATE).alias("kind"), F.col("end_call_ts").alias("anchor")))))
-             .select(*bearer.CALL_GROUP, "_band.kind", "_band.anchor"))
-    marks = bearer.marker_side(e)
-    hits = band_join(bands, marks, on=[("join_key", "m_key"), ("call_hour", "m_hour"), ("kind", "m_kind")],
-                     anchor="anchor", time="m_time", tolerance=widest)
+    hits = bearer.marker_hits(c, e, max(tols))
     # A marker at distance d from its anchor counts for every tolerance >= d.
     dist = F.abs(F.col("m_time") - F.col("anchor"))
     per_tol = hits.withColumn("tolerance", F.explode(
         F.filter(F.array(*[F.lit(t) for t in tols]), lambda t: t >= dist)))
-    windows = (per_tol.groupBy("tolerance", *bearer.CALL_GROUP)
-               .agg(F.max(F.when(F.col("kind") == schemas.ACTIVATE, F.col("m_time"))).alias("activate_time"),
-                    F.min(F.when(F.col("kind") == schemas.DEACTIVATE, F.col("m_time"))).alias("deactivate_time"))
-               .where(F.col("activate_time") <= F.col("deactivate_time")))
+    windows = bearer.usable(bearer.window_bounds(per_tol, "tolerance"))
     ev = e.select("event_time", "date_hour", F.col("match_key").alias("_ev_key"))
     rows = (interval_join(windows, ev, on=[("join_key", "_ev_key"), ("call_hour", "date_hour")],
                           lo="activate_time", hi="deactivate_time", time="event_time")
