@@ -1,0 +1 @@
+"""Column expressions: phones, the call subscriber and UTC clock labels."""

@@ -13,18 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace import schemas
-from celltrace.functions.clock import hour_label, label_to_hour_index, utc_day, utc_hour, floor_div
+from celltrace.functions.clock import floor_div, hour_label, label_to_hour_index, utc_day, utc_hour
 from celltrace.functions.phones import is_canonical_phone, normalize_phone, phone_format, subscriber_key
 from celltrace.operators.bearer import bearer_markers
 from celltrace.operators.tables import write_table
 from celltrace.session import table_location
-from celltrace.sources import lake, scans
 from celltrace.plans.detection import DEFAULT_DATE, DEFAULT_HOUR
-
-
-def _stack(df: DataFrame, keys: list[str], value_cols: list[str], name_col: str, value_col: str) -> DataFrame:
-    """Unpivot ``value_cols`` into (name, value) rows."""
-    return df.unpivot(keys, value_cols, name_col, value_col)
+from celltrace.sources import lake, scans
 
 
 # ------------------------------------------------------------------ phones
@@ -133,7 +128,7 @@ def validate_events(spark: SparkSession, data_dir: str, quarantine: bool = True)
     flags = event_rule_flags(ev)
     counts = ev.groupBy("date_hour").agg(
         *[F.sum(F.when(c, 1).otherwise(0)).cast("long").alias(r) for r, c in flags.items()])
-    return (_stack(counts, ["date_hour"], EVENT_RULES, "rule", "n_rows")
+    return (counts.unpivot(["date_hour"], EVENT_RULES, "rule", "n_rows")
             .where(F.col("n_rows") > 0))
 
 
