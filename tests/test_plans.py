@@ -62,3 +62,16 @@ def test_detection_from_tables_prunes_partitions(spark):
     assert any("part_date" in f and "2025-03-04" in f for f in filters)
     assert any(re.search(r"date_hour#\d+ = 2025-03-04-10", f) for f in filters)
     assert_same_bag(df.collect(), duck(d).execute(detection.TIGHTEST_WINDOW_EVENTS_SQL).fetchall())
+
+
+def test_range_joins_key_on_time_bins(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        d = data_dir("sf0.01")
+        df = detection.detect_hour(lake.read_calls(spark, d), lake.read_events(spark, d), "2025-03-04", 10)
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.split("\n") if "SortMergeJoin" in line]
+        assert len(joins) == 2
+        assert all("_time_bin" in j for j in joins)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
