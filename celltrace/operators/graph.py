@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.session import ensure_checkpoint_dir, materialize
+from celltrace.session import ensure_checkpoint_dir, materialize, shuffle_partitions_for
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -39,6 +39,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
     labels = materialize(nodes.select(F.col(node).alias("u")).distinct()
                          .unionByName(adj.select("u")).distinct()
                          .withColumn("label", F.col("u")))
+    with shuffle_partitions_for(spark, labels.count()):
+        labels = _propagate_labels(adj, labels, max_rounds)
+    return (nodes.select(F.col(node).alias("u")).distinct().join(labels, "u")
+            .select(F.col("u").alias(node), F.col("label").alias("component")))
+
+
+def _propagate_labels(adj: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
         offers = (adj.join(labels.select(F.col("u").alias("v"), F.col("label").alias("l")), "v")
                   .groupBy("u").agg(F.min("l").alias("offer")))
@@ -53,8 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
         labels = jumped.select("u", "label")
         if jumped.where("changed").limit(1).count() == 0:
             break
-    return (nodes.select(F.col(node).alias("u")).distinct().join(labels, "u")
-            .select(F.col("u").alias(node), F.col("label").alias("component")))
+    return labels
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
@@ -81,6 +87,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
+    with shuffle_partitions_for(spark, n):
+        return _iterate_pagerank(nodes, trans, n, damping, tol, check_every, max_iterations)
+
+
+def _iterate_pagerank(nodes: DataFrame, trans: DataFrame, n: int, damping: float, tol: float,
+                      check_every: int, max_iterations: int) -> DataFrame:
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
 
     def step(r: DataFrame) -> DataFrame:
@@ -94,13 +106,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 .select("node", "has_out",
                         (F.lit((1 - damping) / n)
                          + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("D") / F.lit(n))).alias("rank")))
-
-    # Each step reads the previous ranks more than once, so every step is
-    # checkpointed: the plan of the next step starts from stored ranks and
-    # never nests earlier iterations.
+    # Each step reads the previous ranks twice, so every step is stored: the
+    # next plan starts from stored ranks and never nests earlier iterations.
     for i in range(1, max_iterations + 1):
         nxt = materialize(step(ranks))
-        if i % check_every == 0 or i == max_iterations:
+        if i % check_every == 0:
             delta = (nxt.join(ranks.select("node", F.col("rank").alias("old")), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             if delta is None or delta < tol:

@@ -9,7 +9,9 @@ folder of its own.
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -106,3 +108,22 @@ def materialize(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+@contextmanager
+def shuffle_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 200_000):
+    """Size shuffles for an iterative job by its data, not by the session default.
+
+    Iterative jobs run hundreds of small shuffles over state whose size is
+    known (graph nodes, ranks); with a cluster-wide setting of thousands of
+    partitions each iteration would schedule thousands of near-empty tasks.
+    The setting is restored afterwards and never raised above the session's.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    wanted = max(1, min(int(previous), math.ceil(rows / rows_per_partition)))
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, previous)
