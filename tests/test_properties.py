@@ -234,3 +234,11 @@ def test_quarantine_splits_partition_the_input(spark):
     quality.validate_events(spark, d).collect()
     ev_total = duck(d).execute("SELECT count(*) FROM ebs").fetchall()[0][0]
     assert spark.table("events_clean").count() + spark.table("events_quarantine").count() == ev_total
+
+
+def test_previous_cell_across_buckets(spark):
+    d = data_dir(D)
+    rows = call_analytics.day_rows(spark, d).where("eci IS NOT NULL")
+    whole = Counter(tuple(r) for r in call_analytics.previous_cell(rows, bucket_seconds=10**9).collect())
+    for size in (1, 7, 60):
+        assert Counter(tuple(r) for r in call_analytics.previous_cell(rows, bucket_seconds=size).collect()) == whole
