@@ -159,6 +159,32 @@ def cell_detect_from_tables(spark: SparkSession, data_dir: str, date: str = DEFA
                        TIGHTEST, tolerance)
 
 
+def marker_offset_profile(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
+                          search: int = 30) -> DataFrame:
+    """How far each call's nearest bearer markers lie from its start and end, to choose the tolerance.
+
+    For every distinct call of the day (hours kept apart as in the detection),
+    the activation nearest to ``start_ts`` and the deactivation nearest to
+    ``end_call_ts`` within ``search`` seconds give an offset (marker time minus
+    anchor; on a tie the earlier marker).  Output: marker kind, offset (NULL
+    when no marker is that close) and the number of calls.
+    """
+    calls = prepare_calls(scans.calls_on_day(lake.read_calls(spark, data_dir), date))
+    events = prepare_events(scans.events_in_hours(lake.read_events(spark, data_dir),
+                                                  scans.day_hour_labels(date)))
+    hits = bearer.marker_hits(calls, events, search)
+    delta = F.col("m_time") - F.col("anchor")
+    nearest = (hits.groupBy(*bearer.CALL_GROUP, "kind")
+               .agg(F.min(F.struct(F.abs(delta).alias("dist"), delta.alias("offset"))).alias("_n"))
+               .select(*bearer.CALL_GROUP, "kind", F.col("_n.offset").alias("offset")))
+    kinds = F.explode(F.array(F.lit(schemas.ACTIVATE), F.lit(schemas.DEACTIVATE)))
+    groups = calls.select(*bearer.CALL_GROUP).distinct().select(*bearer.CALL_GROUP, kinds.alias("kind"))
+    keys = [*bearer.CALL_GROUP, "kind"]
+    found = nearest.select(*[F.col(k).alias(f"_n{i}") for i, k in enumerate(keys)], "offset")
+    joined = groups.join(found, [F.col(k).eqNullSafe(F.col(f"_n{i}")) for i, k in enumerate(keys)], "left")
+    return joined.groupBy("kind", "offset").agg(F.count(F.lit(1)).alias("n_calls"))
+
+
 # ---------------------------------------------------------------- windows only
 
 def _hour_inputs(spark: SparkSession, data_dir: str, date: str, hour: int):
@@ -415,3 +441,25 @@ SELECT p.call_id, p.start_ts, p.end_call_ts, p.activate_time, p.deactivate_time,
 FROM pairs p JOIN ebs e ON p.join_key = e.msisdn AND p.call_hour = e.date_hour
   AND e.event_time BETWEEN p.activate_time AND p.deactivate_time
 """
+
+MARKER_OFFSET_PROFILE_SQL = """
+WITH calls AS (
+  SELECT DISTINCT call_id, start_ts, end_call_ts, part_date || '-' || CAST(part_hour AS VARCHAR) AS call_hour,
+         CASE WHEN call_type = 'MT' THEN to_phone_enc ELSE from_phone_enc END AS join_key
+  FROM sip_invite WHERE part_date = '2025-03-04'
+), ends AS (
+  SELECT *, 'l_bearer_activate' AS kind, start_ts AS anchor FROM calls
+  UNION ALL SELECT *, 'l_bearer_deactivate', end_call_ts FROM calls
+), nearest AS (
+  SELECT e.call_id, e.start_ts, e.end_call_ts, e.call_hour, e.join_key, e.kind,
+         arg_min(m.event_time - e.anchor, (abs(m.event_time - e.anchor), m.event_time - e.anchor)) AS offset
+  FROM ends e JOIN ebs m ON m.msisdn = e.join_key AND m.date_hour = e.call_hour AND m.event_id = e.kind
+    AND m.event_time BETWEEN e.anchor - 30 AND e.anchor + 30
+  GROUP BY ALL
+)
+SELECT e.kind, n.offset, count(*) AS n_calls
+FROM ends e LEFT JOIN nearest n ON e.call_id = n.call_id AND e.start_ts IS NOT DISTINCT FROM n.start_ts
+  AND e.end_call_ts IS NOT DISTINCT FROM n.end_call_ts AND e.call_hour IS NOT DISTINCT FROM n.call_hour
+  AND e.join_key IS NOT DISTINCT FROM n.join_key AND e.kind = n.kind
+GROUP BY e.kind, n.offset
+"""
