@@ -111,11 +111,14 @@ def ensure_table(spark: SparkSession, name: str, path: str, schema: T.StructType
 
 def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType,
                        partition_col: str, values: Iterable[str] | None = None,
-                       rebalance: bool = True) -> None:
+                       rebalance: bool = True, filled: DataFrame | None = None) -> None:
     """Replace the partitions of one partition column that ``df`` has, and clear ``values`` it lacks.
 
     ``df`` must only hold rows of partitions listed in ``values`` when
     ``values`` is given; every other partition of the table stays untouched.
+    ``filled`` may give, as a one-column DataFrame, exactly the partition
+    values ``df`` has rows for, when the caller can find them more cheaply
+    than by keeping ``df``.
     """
     spark = df.sparkSession
     ensure_table(spark, name, path, schema, [partition_col])
@@ -125,7 +128,7 @@ def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType
         # asking the catalog is metadata only.  On a first run nothing needs
         # clearing and the rows are written in a single pass.
         stale = set(values) & set(published_values(spark, name, partition_col))
-    if stale:
+    if stale and filled is None:
         # The rows are needed twice: once for the write, once to see which
         # partitions they filled.  Keep them rather than recompute the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -144,6 +147,9 @@ def replace_partitions(df: DataFrame, name: str, path: str, schema: T.StructType
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     if not stale:
         return
+    if filled is not None:
+        _clear_missing(spark, filled.toDF(partition_col), name, schema, partition_col, data_cols, sorted(stale))
+        return
     try:
         _clear_missing(spark, df, name, schema, partition_col, data_cols, sorted(stale))
     finally:

@@ -68,6 +68,21 @@ def detect(calls: DataFrame, events: DataFrame, mode: str = TIGHTEST, tolerance:
     raise ValueError(f"unknown window mode {mode!r}")
 
 
+def filled_hours(calls: DataFrame, events: DataFrame, mode: str = TIGHTEST,
+                 tolerance: int = DEFAULT_TOLERANCE, normalized: bool = False) -> DataFrame:
+    """The filed hours for which ``detect`` returns rows, found from the windows alone.
+
+    A usable window always contains its own activation, an event of the same
+    subscriber and hour, so an hour has result rows exactly when it has a
+    usable window.  This costs the marker join only, not the event join.
+    """
+    c = prepare_calls(calls, normalized)
+    e = prepare_events(events, normalized)
+    windows = (bearer.tightest_windows(c, e, tolerance) if mode == TIGHTEST
+               else bearer.pair_windows(c, e, tolerance))
+    return bearer.usable(windows).select("call_hour").distinct()
+
+
 def detect_hours(calls: DataFrame, events: DataFrame, hours: Sequence[tuple[str, int]],
                  mode: str = TIGHTEST, tolerance: int = DEFAULT_TOLERANCE,
                  normalized: bool = False) -> DataFrame:
@@ -127,10 +142,11 @@ def cell_detect_normalized(spark: SparkSession, data_dir: str, date: str = DEFAU
 def run_day(spark: SparkSession, data_dir: str, date: str, mode: str, table: str,
             tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:
     """Daily entry point: detect every hour of ``date`` and replace only that day's partitions."""
-    rows = detect_day(lake.read_calls(spark, data_dir), lake.read_events(spark, data_dir),
-                      date, mode, tolerance)
-    replace_partitions(rows, table, table_location(spark, table), schemas.CELL_DETECT, "date_hour",
-                       scans.day_hour_labels(date))
+    calls = scans.calls_on_day(lake.read_calls(spark, data_dir), date)
+    events = scans.events_in_hours(lake.read_events(spark, data_dir), scans.day_hour_labels(date))
+    replace_partitions(detect(calls, events, mode, tolerance), table, table_location(spark, table),
+                       schemas.CELL_DETECT, "date_hour", scans.day_hour_labels(date),
+                       filled=filled_hours(calls, events, mode, tolerance))
     return (spark.table(table).where(F.col("date_hour").isin(scans.day_hour_labels(date)))
             .select(*schemas.CELL_DETECT_COLUMNS))
 

@@ -77,3 +77,15 @@ def test_detection_of_empty_inputs(spark):
     events = spark.createDataFrame([], schemas.EVENTS)
     for mode in (detection.TIGHTEST, detection.ALL_PAIRS):
         assert detection.detect_day(calls, events, "2023-10-01", mode).count() == 0
+
+
+def test_replace_partitions_with_known_filled_hours(spark):
+    path = tempfile.mkdtemp(prefix="celltrace-replace-") + "/t"
+    name = "replace_filled_check"
+    day = [f"2023-10-01-{h}" for h in range(24)]
+    replace_partitions(_rows(spark, ["2023-10-01-9", "2023-10-01-10"]), name, path, schemas.CELL_DETECT,
+                       "date_hour", day)
+    new = _rows(spark, ["2023-10-01-10"])
+    replace_partitions(new, name, path, schemas.CELL_DETECT, "date_hour", day,
+                       filled=new.select("date_hour").distinct())
+    assert [r[0] for r in spark.table(name).select("date_hour").collect()] == ["2023-10-01-10"]
