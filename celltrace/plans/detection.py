@@ -83,16 +83,23 @@ def filled_hours(calls: DataFrame, events: DataFrame, mode: str = TIGHTEST,
     return bearer.usable(windows).select("call_hour").distinct()
 
 
-def detect_hours(calls: DataFrame, events: DataFrame, hours: Sequence[tuple[str, int]],
-                 mode: str = TIGHTEST, tolerance: int = DEFAULT_TOLERANCE,
-                 normalized: bool = False) -> DataFrame:
-    """Detection for a list of (date, hour) filings, each hour on its own, in one plan."""
+def slice_hours(calls: DataFrame, events: DataFrame,
+                hours: Sequence[tuple[str, int]]) -> tuple[DataFrame, DataFrame]:
+    """Calls filed under, and events filed in, a list of (date, hour) filings."""
     labels = [scans.event_hour_label(d, h) for d, h in hours]
     cond = None
     for d, h in hours:
         c = (F.col("part_date") == F.lit(d)) & (F.col("part_hour") == F.lit(int(h)))
         cond = c if cond is None else cond | c
-    return detect(calls.where(cond), scans.events_in_hours(events, labels), mode, tolerance, normalized)
+    return calls.where(cond), scans.events_in_hours(events, labels)
+
+
+def detect_hours(calls: DataFrame, events: DataFrame, hours: Sequence[tuple[str, int]],
+                 mode: str = TIGHTEST, tolerance: int = DEFAULT_TOLERANCE,
+                 normalized: bool = False) -> DataFrame:
+    """Detection for a list of (date, hour) filings, each hour on its own, in one plan."""
+    c, e = slice_hours(calls, events, hours)
+    return detect(c, e, mode, tolerance, normalized)
 
 
 def detect_hour(calls: DataFrame, events: DataFrame, date: str, hour: int, mode: str = TIGHTEST,
