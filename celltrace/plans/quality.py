@@ -17,7 +17,7 @@ from celltrace.functions.clock import floor_div, hour_label, label_to_hour_index
 from celltrace.functions.phones import is_canonical_phone, normalize_phone, phone_format, subscriber_key
 from celltrace.operators.bearer import bearer_markers
 from celltrace.operators.tables import write_table
-from celltrace.session import table_location
+from celltrace.session import materialize, table_location
 from celltrace.plans.detection import DEFAULT_DATE, DEFAULT_HOUR
 from celltrace.sources import lake, scans
 
@@ -189,12 +189,14 @@ def validate_calls(spark: SparkSession, data_dir: str, quarantine: bool = True)
     to the ``calls_quarantine`` table, and ``calls_clean`` is published as a
     view of the other rows: the clean data is not copied.
     """
-    calls = lake.read_calls(spark, data_dir)
+    flagged = call_flags(lake.read_calls(spark, data_dir))
     if quarantine:
-        clean, bad = split_calls(calls)
+        # Both outputs need the flagged rows: store them once in the shared
+        # folder instead of grouping the call table twice.
+        flagged = materialize(flagged)
+        clean, bad = split_flagged(flagged)
         write_table(bad, "calls_quarantine", table_location(spark, "calls_quarantine"))
         clean.createOrReplaceTempView("calls_clean")
-    flagged = call_flags(calls)
     rules = F.array(*[F.when(F.col(r), F.lit(r)) for r in CALL_RULES])
     return (flagged.select("call_id", F.explode(F.array_compact(rules)).alias("rule"))
             .distinct())
@@ -202,7 +204,11 @@ def validate_calls(spark: SparkSession, data_dir: str, quarantine: bool = True)
 
 def split_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) call rows; every copy of a flagged row is quarantined."""
-    flagged = call_flags(calls)
+    return split_flagged(call_flags(calls))
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) call rows from the output of ``call_flags``."""
     bad = F.lit(False)
     for r in CALL_RULES:
         bad = bad | F.coalesce(F.col(r), F.lit(False))
