@@ -21,46 +21,40 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    Each round a node first takes the least label among itself and its
-    neighbours (hooking), then the label of its label (pointer jumping).
-    Labels always name a node of the same component that is no larger, so at
-    the fixed point every component carries its minimum.  Pointer jumping
-    halves label chains each round, so long paths need far fewer rounds than
-    plain label propagation.  Every round is checkpointed, so plans stay one
-    round deep; the only value the driver sees is whether anything changed.
+    Every node points to a label, at first itself.  In each round the least
+    label seen across a node's edges is offered to the node and to the node it
+    points to, so whole trees join at once; then every node takes the label of
+    its label.  Labels only ever fall, and the rounds grow with the logarithm of
+    the graph, not with its longest path.  It ends when no label changes.
+    Every round is checkpointed; the driver only sees whether anything changed.
     Returns (node, component).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     adj = materialize(_undirected(edges, src, dst))
-    labels = materialize(nodes.select(F.col(node).alias("u")).distinct()
-                         .unionByName(adj.select("u")).distinct()
-                         .withColumn("label", F.col("u")))
-    with shuffle_partitions_for(spark, labels.count()):
-        labels = _propagate_labels(adj, labels, max_rounds)
-    return (nodes.select(F.col(node).alias("u")).distinct().join(labels, "u")
-            .select(F.col("u").alias(node), F.col("label").alias("component")))
-
-
-def _propagate_labels(adj: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
-    for _ in range(max_rounds):
-        offers = (adj.join(labels.select(F.col("u").alias("v"), F.col("label").alias("l")), "v")
-                  .groupBy("u").agg(F.min("l").alias("offer")))
-        hooked = (labels.join(offers, "u", "left")
-                  .select("u", F.col("label").alias("old"),
-                          F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label")))
-        parents = hooked.select(F.col("u").alias("p"), F.col("label").alias("pl"))
-        jumped = materialize(
-            hooked.join(parents, hooked["label"] == parents["p"], "left")
-            .select("u", F.least(F.col("label"), F.coalesce("pl", F.col("label"))).alias("label"),
-                    (F.least(F.col("label"), F.coalesce("pl", F.col("label"))) != F.col("old")).alias("changed")))
-        labels = jumped.select("u", "label")
-        if jumped.where("changed").limit(1).count() == 0:
-            break
-    return labels
+    ids = nodes.select(F.col(node).alias("u")).distinct()
+    labels = materialize(ids.unionByName(adj.select("u")).distinct().withColumn("label", F.col("u")))
+    with shuffle_partitions_for(spark, labels.count() + adj.count()):
+        labels = _lower_labels(adj, labels)
+    return ids.join(labels, "u").select(F.col("u").alias(node), F.col("label").alias("component"))
+
+
+def _lower_labels(adj: DataFrame, labels: DataFrame) -> DataFrame:
+    while True:
+        seen = (adj.join(labels.select(F.col("u").alias("v"), F.col("label").alias("offer")), "v")
+                .groupBy("u").agg(F.min("offer").alias("offer")).join(labels, "u"))
+        offers = (seen.select(F.explode(F.array("u", "label")).alias("u"), "offer")
+                  .groupBy("u").agg(F.min("offer").alias("offer")))
+        hooked = materialize(labels.join(offers, "u", "left")
+                             .select("u", F.col("label").alias("old"), F.least("label", "offer").alias("label")))
+        parents = hooked.select(F.col("u").alias("label"), F.col("label").alias("above"))
+        lowered = materialize(hooked.join(parents, "label").select("u", "old", F.least("label", "above").alias("label")))
+        labels = lowered.select("u", "label")
+        if lowered.where("label < old").isEmpty():
+            return labels
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
