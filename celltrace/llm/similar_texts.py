@@ -11,7 +11,8 @@ distance; what is left is compared shingle by shingle.
 Equal sets are one node throughout, so thousands of copies cost as much as one.
 Inside a cell, sets are first compared with the cell's smallest set and their
 neighbour, which joins groups of near copies at a cost linear in their size.
-Only members that are still apart meet pair by pair, in blocks of bounded size.
+Only members that are still apart meet pair by pair; large cells are cut into
+blocks of bounded size for that.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from celltrace.operators.graph import connected_components
 SHINGLE = 3
 SKETCH_BITS = 1024
 BLOCK = 512
+FEW = 16
 BROADCAST_SETS = 500_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -134,15 +136,14 @@ def _prune(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _block_pairs(block: pd.DataFrame) -> pd.DataFrame:
     """Pairs of a block pair's sets that lie in different components and may be similar."""
     one, two = block["one"].iloc[0], block["two"].iloc[0]
-    left = block[block["block"] == one].reset_index(drop=True)
-    right = block[block["block"] == two].reset_index(drop=True)
-    found = []
-    for i in range(len(left)):
-        other = right[(right["component"] != left["component"][i]) & ((right["set_id"] > left["set_id"][i]) | (one != two))]
-        if len(other):
-            ok = _within_reach(left.loc[[i] * len(other)], other)
-            found += [(left["set_id"][i], b) for b in other["set_id"][ok]]
-    return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype="int64")
+    left, right = (block[block["block"] == b] for b in (one, two))
+    apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+    if one == two:
+        apart &= left["set_id"].to_numpy()[:, None] > right["set_id"].to_numpy()
+    i, j = np.nonzero(apart)
+    keep = _within_reach(left.iloc[i], right.iloc[j]) if len(i) else np.zeros(0, bool)
+    ids = np.sort(np.column_stack([left["set_id"].to_numpy()[i[keep]], right["set_id"].to_numpy()[j[keep]]]), axis=1)
+    return pd.DataFrame(ids, columns=["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +156,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _in_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose sizes and sketches allow them to be similar."""
+    sides = [sets.select(F.col("set_id").alias(s), F.col("n").alias("n_" + s), F.col("sketch").alias("sketch_" + s)) for s in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(_prune, "a long, b long")
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that reach the threshold, compared shingle by shingle."""
     with_a = pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -197,22 +204,24 @@ def group_similar(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
     shingles = stored(texts.mapInArrow(_shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "candidate-shingles")
 
-    near = (shared.select(F.explode(F.array("before", "least")).alias("a"), F.col("set_id").alias("b")).where("a < b").distinct())
-    sides = [sets.select(F.col("set_id").alias(s), F.col("n").alias("n_" + s), F.col("sketch").alias("sketch_" + s)) for s in "ab"]
-    near = near.join(sides[0], "a").join(sides[1], "b").mapInPandas(_prune, "a long, b long")
-    links = stored(_similar(near, shingles), "similar-sets")
+    near = shared.select(F.explode(F.array("before", "least")).alias("a"), F.col("set_id").alias("b")).where("a < b").distinct()
+    links = stored(_similar(_in_reach(near, sets), shingles), "similar-sets")
     apart = connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b")
 
-    # Cells whose members are not yet one component: compare across components, block by block.
-    open_rows = (shared.select("cell", "set_id").join(apart, "set_id")
-                 .withColumn("_low", F.min("component").over(in_cell)).withColumn("_high", F.max("component").over(in_cell))
-                 .where("_low < _high").join(sets.select("set_id", "n", "sketch"), "set_id")
-                 .withColumn("block", F.floor((F.row_number().over(in_cell.orderBy("set_id")) - 1) / BLOCK))
-                 .withColumn("last", F.max("block").over(in_cell))
-                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
-                 .select("cell", "set_id", "component", "n", "sketch", "block", F.least("block", "other").alias("one"),
-                         F.greatest("block", "other").alias("two")))
-    across = open_rows.groupBy("cell", "one", "two").applyInPandas(_block_pairs, "a long, b long").distinct()
+    # Cells whose members are not yet one component: compare across components.
+    open_rows = stored(shared.select("cell", "set_id").join(apart, "set_id")
+                       .withColumn("_low", F.min("component").over(in_cell)).withColumn("_high", F.max("component").over(in_cell))
+                       .where("_low < _high").withColumn("members", F.count(F.lit(1)).over(in_cell))
+                       .select("cell", "set_id", "component", "members"), "open-cells")
+    few = open_rows.where(F.col("members") <= FEW)
+    others = few.select("cell", F.col("set_id").alias("a"), F.col("component").alias("_other"))
+    across = few.join(others, "cell").where("a < set_id AND component != _other").select("a", F.col("set_id").alias("b")).distinct()
+    blocks = (open_rows.where(F.col("members") > FEW).join(sets.select("set_id", "n", "sketch"), "set_id")
+              .withColumn("block", F.floor((F.row_number().over(in_cell.orderBy("set_id")) - 1) / BLOCK))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("members") - 1) / BLOCK))))
+              .select("cell", "set_id", "component", "n", "sketch", "block", F.least("block", "other").alias("one"),
+                      F.greatest("block", "other").alias("two")))
+    across = _in_reach(across, sets).unionByName(blocks.groupBy("cell", "one", "two").applyInPandas(_block_pairs, "a long, b long")).distinct()
     links = links.unionByName(stored(_similar(across, shingles), "similar-sets"))
     components = connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b")
 

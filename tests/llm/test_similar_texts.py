@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from celltrace.llm import similar_texts as st
 
@@ -41,8 +42,10 @@ def made_up_texts(rng: random.Random) -> list[str | None]:
     return out
 
 
-def test_groups_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("few", [1, 16])
+def test_groups_equal_brute_force(spark, monkeypatch, few):
     monkeypatch.setattr(st, "BLOCK", 3)
+    monkeypatch.setattr(st, "FEW", few)
     rng = random.Random(5)
     texts = made_up_texts(rng)
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
