@@ -21,12 +21,12 @@ def _col(c: str | Column) -> Column:
 def floor_div(c: str | Column, n: int) -> Column:
     """Exact integer floor division of a long column, also for negative values."""
     x = _col(c)
-    return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+    return (F.try_subtract(x, F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
 
 
 def utc_day(epoch_seconds: str | Column) -> Column:
-    """UTC date of an epoch-second time as ``yyyy-MM-dd`` text."""
-    days = floor_div(epoch_seconds, SECONDS_PER_DAY).cast("int")
+    """UTC date of an epoch-second time as ``yyyy-MM-dd`` text; NULL for times no date can name."""
+    days = floor_div(epoch_seconds, SECONDS_PER_DAY).try_cast("int")
     return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
 
 

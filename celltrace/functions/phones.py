@@ -27,7 +27,7 @@ def normalize_phone(c: str | Column) -> Column:
     leading ``0``; an empty result becomes NULL.  Inner blanks and other
     characters are kept, so normalising twice changes nothing.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
     stripped = F.regexp_replace(F.regexp_replace(trimmed, r"^\+", ""), r"^0+", "")
     return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
 
@@ -35,19 +35,19 @@ def normalize_phone(c: str | Column) -> Column:
 def phone_format(c: str | Column) -> Column:
     """Spelling class of a phone value: null, canonical, no_plus, no_zero, padded or other."""
     v = _col(c)
-    trimmed = F.regexp_replace(v, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(v, r"^\s+|\s+\z", "")
 
     def shape(x: Column) -> Column:
-        return (x.rlike(r"^\+0[0-9]{10}$") | x.rlike(r"^0[0-9]{10}$") | x.rlike(r"^[1-9][0-9]{9}$"))
+        return (x.rlike(r"^\+0[0-9]{10}\z") | x.rlike(r"^0[0-9]{10}\z") | x.rlike(r"^[1-9][0-9]{9}\z"))
 
     return (F.when(v.isNull(), "null")
-            .when(v.rlike(r"^\+0[0-9]{10}$"), "canonical")
-            .when(v.rlike(r"^0[0-9]{10}$"), "no_plus")
-            .when(v.rlike(r"^[1-9][0-9]{9}$"), "no_zero")
+            .when(v.rlike(r"^\+0[0-9]{10}\z"), "canonical")
+            .when(v.rlike(r"^0[0-9]{10}\z"), "no_plus")
+            .when(v.rlike(r"^[1-9][0-9]{9}\z"), "no_zero")
             .when((v != trimmed) & shape(trimmed), "padded")
             .otherwise("other"))
 
 
 def is_canonical_phone(c: str | Column) -> Column:
     """True for ``+0`` followed by exactly ten ASCII digits."""
-    return _col(c).rlike(r"^\+0[0-9]{10}$")
+    return _col(c).rlike(r"^\+0[0-9]{10}\z")

@@ -65,13 +65,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N), where D
     is the rank held by nodes without outgoing edges.  Every ``check_every``
     iterations the L1 change of the last iteration is measured, and
-    iteration stops once it is below ``tol``.
+    iteration stops once it is below ``tol``; without that it is an error.
     Returns (node, rank).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = (edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v"))
-         .agg(F.sum(weight).cast("double").alias("w")))
+    e = materialize(edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v"))
+                    .agg(F.sum(weight).cast("double").alias("w")))
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
     trans = materialize(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")))
     nodes = materialize(
@@ -81,13 +81,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
-    with shuffle_partitions_for(spark, n):
+    with shuffle_partitions_for(spark, n + trans.count()):
         return _iterate_pagerank(nodes, trans, n, damping, tol, check_every, max_iterations)
 
 
 def _iterate_pagerank(nodes: DataFrame, trans: DataFrame, n: int, damping: float, tol: float,
                       check_every: int, max_iterations: int) -> DataFrame:
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks, delta = materialize(nodes.withColumn("rank", F.lit(1.0 / n))), None
 
     def step(r: DataFrame) -> DataFrame:
         contrib = (trans.join(r.select(F.col("node").alias("u"), "rank"), "u")
@@ -108,7 +108,6 @@ def _iterate_pagerank(nodes: DataFrame, trans: DataFrame, n: int, damping: float
             delta = (nxt.join(ranks.select("node", F.col("rank").alias("old")), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             if delta is None or delta < tol:
-                ranks = nxt
-                break
+                return nxt.select("node", "rank")
         ranks = nxt
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations")

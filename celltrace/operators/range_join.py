@@ -67,7 +67,9 @@ def band_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
         raise ValueError("tolerance must be non-negative")
     size = bin_size or max(60, 2 * tolerance + 1)
     a = F.col(anchor)
-    return range_join(left, right, on, a - F.lit(tolerance), a + F.lit(tolerance), time, size)
+    # A time too near the ends of the bigint range has no band and matches nothing.
+    lo, hi = F.try_subtract(a, F.lit(tolerance)), F.try_add(a, F.lit(tolerance))
+    return range_join(left, right, on, lo, hi, time, size)
 
 
 def interval_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lo: str,

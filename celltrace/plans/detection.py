@@ -83,22 +83,21 @@ def filled_hours(calls: DataFrame, events: DataFrame, mode: str = TIGHTEST,
     return bearer.usable(windows).select("call_hour").distinct()
 
 
-def slice_hours(calls: DataFrame, events: DataFrame,
-                hours: Sequence[tuple[str, int]]) -> tuple[DataFrame, DataFrame]:
-    """Calls filed under, and events filed in, a list of (date, hour) filings."""
-    labels = [scans.event_hour_label(d, h) for d, h in hours]
-    cond = None
-    for d, h in hours:
-        c = (F.col("part_date") == F.lit(d)) & (F.col("part_hour") == F.lit(int(h)))
-        cond = c if cond is None else cond | c
-    return calls.where(cond), scans.events_in_hours(events, labels)
+def slice_hours(calls: DataFrame, events: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Calls filed under, and events filed in, a list of hour labels (date, dash, hour).
+
+    Calls are also filtered by the labels' dates, which prunes a partitioned table.
+    """
+    dates = sorted({label.rpartition("-")[0] for label in labels})
+    return (calls.where(F.col("part_date").isin(dates) & filing_label().isin(list(labels))),
+            scans.events_in_hours(events, list(labels)))
 
 
 def detect_hours(calls: DataFrame, events: DataFrame, hours: Sequence[tuple[str, int]],
                  mode: str = TIGHTEST, tolerance: int = DEFAULT_TOLERANCE,
                  normalized: bool = False) -> DataFrame:
     """Detection for a list of (date, hour) filings, each hour on its own, in one plan."""
-    c, e = slice_hours(calls, events, hours)
+    c, e = slice_hours(calls, events, [scans.event_hour_label(d, h) for d, h in hours])
     return detect(c, e, mode, tolerance, normalized)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace import schemas
-from celltrace.operators.tables import declare_table, write_table
+from celltrace.operators.tables import declare_table, list_partitions, write_table
 from celltrace.session import table_location
 from celltrace.sources import lake
 
@@ -40,9 +40,10 @@ def partition_counts(spark: SparkSession, name: str) -> DataFrame:
     The partition list comes from the catalog; rows are counted in the table.
     A NULL value is published under the default-partition name and shown as NULL.
     """
-    spec = spark.sql(f"SHOW PARTITIONS `{name}`")
+    spec = spark.createDataFrame([(p,) for p in list_partitions(spark, name)], "partition string")
     part = F.col("partition")
-    date = F.regexp_extract(part, r"part_date=([^/]*)", 1)
+    # The catalog escapes characters that paths cannot hold; a plus sign stands for itself.
+    date = F.url_decode(F.replace(F.regexp_extract(part, r"part_date=([^/]*)", 1), F.lit("+"), F.lit("%2B")))
     hour = F.regexp_extract(part, r"part_hour=([^/]*)", 1)
     published = spec.select(
         F.when(date != NULL_PARTITION, date).alias("part_date"),

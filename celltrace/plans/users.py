@@ -9,6 +9,8 @@ what lets batch-by-batch application resume after a stop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +34,16 @@ def publish_version(spark: SparkSession, merged: DataFrame, name: str, path: str
 
 def upsert_users(spark: SparkSession, data_dir: str, incoming_wins: bool = False,
                  name: str = USER_TABLE) -> DataFrame:
-    """Merge every incoming change into the stored users in one pass and publish the result."""
+    """Merge every incoming change into the stored users in one pass and publish the result.
+
+    Each merge writes a folder of its own and repoints the table afterwards, so
+    a merge that fails leaves the published version readable.
+    """
     merged = ups.upsert(lake.read_users(spark, data_dir), lake.read_user_updates(spark, data_dir),
                         incoming_wins=incoming_wins, columns=schemas.USER_COLUMNS)
     suffix = "incoming_wins" if incoming_wins else "latest"
     return publish_version(spark, merged, f"{name}_{suffix}",
-                           f"{table_location(spark, name)}/{suffix}")
+                           f"{table_location(spark, name)}/{suffix}-{uuid.uuid4().hex}")
 
 
 def upsert_users_incoming_wins(spark: SparkSession, data_dir: str) -> DataFrame:
