@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,38 +38,36 @@ TEXTS_AT_ONCE = 256
 
 SHARDS = "path string, first_doc long, shard int, n_tokens long"
 
-# White space other than a blank, a blank, and white space again or the end.
-_RUN = re.compile(r"[^\S ] (?:[^\S ]|\Z)")
-# A blank that has something other than white space on one side.
-_LIMIT = re.compile(r"(?<=\S) | (?=\S)")
+# White space next to white space; then only some blanks are limits.
+_RUN = re.compile(r"[^\S ] |\n(?<=\s\n)")
+# Before a blank that has something other than white space on one side.
+_LIMIT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
 
-def split_at_blanks(text: str) -> list[str]:
-    """Cut a text before blanks, where the tokenizer always starts a new piece.
+def cut_text(text: str) -> list[str]:
+    """Cut a text where the tokenizer always starts a new piece, so the parts encode like the whole.
 
     Byte-level BPE attaches one blank to the word after it and keeps runs of
-    white space together, so blanks inside a run are no limits.  The blank at
-    each cut is left out.
+    white space together.  In most texts white space stands alone, and every
+    blank and line end is a limit.
     """
-    return _LIMIT.split(text) if "  " in text or _RUN.search(text) else text.split(" ")
+    if "  " in text or "\0" in text or _RUN.search(text):
+        return _LIMIT.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
-def encoder(definition: str, dtype: np.dtype) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as bytes of ``dtype``, equal to encoding each text whole."""
+def encoder(definition: str, typecode: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids as an array's bytes, equal to encoding each text whole."""
     tokenizer = load_tokenizer(definition)
+    parts = Remembered(lambda new: [array(typecode, e.ids).tobytes()
+                                    for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], limit=800_000)
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        cut = [cut_text(t) for t in texts]
+        ids = parts.of(cut)
+        return [b"".join(map(ids.__getitem__, c)) for c in cut]
 
-    after_blank = Remembered(lambda pieces: encode([" " + p for p in pieces]))
-
-    def encode_all(texts: list[str]) -> list[bytes]:
-        pieces = [split_at_blanks(t) for t in texts]
-        starts = encode([p.pop(0) for p in pieces])
-        ids = after_blank.of(pieces)
-        return [s + b"".join(map(ids.__getitem__, p)) for s, p in zip(starts, pieces)]
-
-    return encode_all
+    return encode
 
 
 def _sequences(ids: np.ndarray, n_tokens: int, length: int) -> pa.RecordBatch:
@@ -83,7 +82,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, definition: str
     """Encode one task's sorted documents into a shard; yields its line for the table of shards."""
     store, root = fs.FileSystem.from_uri(folder)
     name = f"{root}/{uuid.uuid4().hex}"
-    encode, end = encoder(definition, dtype), np.array([end_id], dtype).tobytes()
+    encode, end = encoder(definition, dtype.char), np.array([end_id], dtype).tobytes()
     block = length * SEQUENCES_PER_BATCH * dtype.itemsize
     schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.bool_(), length)})
     index_schema = pa.schema({"doc_id": pa.int64(), "first": pa.int64(), "n_tokens": pa.int64()})
@@ -138,7 +137,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     vocabulary allows it.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dtype = np.dtype("<u2") if max(load_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else np.dtype("<u4")
+    dtype = np.dtype("u2") if max(load_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else np.dtype("u4")
     ordered = (docs.select("doc_id", "text", F.xxhash64("text").alias("_tie"))
                .repartitionByRange(1 + size // shard_bytes, "doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
                .select("doc_id", "text", F.spark_partition_id().alias("shard")))

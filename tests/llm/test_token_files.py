@@ -26,7 +26,7 @@ def expected(text: str | None) -> list[int]:
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("ab'st1#  \n\t\r 　\x1cé<|>")), max_size=24))
 def test_pieces_encode_like_the_whole_text(text):
-    got = token_files.encoder(DEFINITION, np.dtype("<u4"))([text])[0]
+    got = token_files.encoder(DEFINITION, "I")([text])[0]
     assert np.frombuffer(got, "<u4").tolist() == expected(text)[:-1]
 
 
