@@ -1,6 +1,6 @@
 """Remove every byte of a text that lies in a 100-byte passage found earlier in the corpus.
 
-Equal passages choose the same anchor: the 24 bytes of least hash inside them.
+Equal passages choose the same anchor: the 48 bytes of least hash inside them.
 Neighbouring passages with one anchor form a segment, and only segments whose
 anchors are equal can hold equal passages, so segments are dealt out by anchor.
 A segment equal to an earlier one is repeated as a whole.  Different segments
@@ -25,7 +25,7 @@ from celltrace.llm.corpus import read_table, stored
 from celltrace.llm.interleaved_bwt import repeated
 
 PASSAGE = 100
-ANCHOR = 24
+ANCHOR = 48
 BYTES_AT_ONCE = 1 << 21
 MERGE_BYTES = 1 << 22
 BROADCAST_SEGMENTS = 1_000_000
