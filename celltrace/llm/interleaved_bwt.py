@@ -1,57 +1,65 @@
 """Repeated intervals of many short strings, by merging Burrows-Wheeler transforms.
 
 Each shard of strings has its suffixes sorted once.  Merging needs no further
-comparison of suffixes: a vector says from which shard each row of the merged
-order comes, and every pass over the transforms refines that order by one more
-leading character.  Rows that a pass leaves in one block share that many
-characters, so after ``depth`` passes the blocks are the repeated strings of
-that length.
+comparison of suffixes: every pass over the transforms refines the merged order
+by one more leading character.  Rows that a pass leaves in one block share that
+many characters.  A row alone in its block stays alone however far it grows, so
+passes carry on with the others only, and after ``depth`` passes the blocks are
+the repeated strings of that length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+_PACKED = 7
+
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of the strings, end marks included, and the symbol before each suffix (0: an end mark)."""
-    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
-    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
-    text[ends] = 0
-    n, step = len(text), 1
-    rank = text + len(strings)
-    rank[ends] = np.arange(len(strings))
+    """Suffix order of the strings, each with an end mark, and the symbol before each suffix (0: an end mark)."""
+    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
+    text[np.cumsum([len(s) + 1 for s in strings]) - 1] = 0
+    n, step = len(text), _PACKED
+    padded = np.concatenate([text + np.uint16(1), np.zeros(_PACKED, np.uint16)]).astype(np.int64)
+    key = np.zeros(n, np.int64)
+    for i in range(_PACKED):
+        key = (key << 9) | padded[i: n + i]
     while True:
+        order = np.argsort(key)
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0) + 1
+        if rank[order[-1]] == n:
+            return order, text[order - 1]
         after = np.zeros(n, np.int64)
         after[:-step] = rank[step:]
-        key = rank * (n + len(strings) + 300) + after
-        order = np.argsort(key, kind="stable")
-        new = np.empty(n, np.int64)
-        new[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) > 0]))
-        rank, step = new, step * 2
-        if rank[order[-1]] == n - 1 or step >= n:
-            return order, text[order - 1].astype(np.uint16)
+        key, step = rank * (n + 1) + after, step * 2
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shard of every row of the merged order, and its block of rows that share ``depth`` symbols."""
-    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    marks = np.repeat(np.arange(len(transforms)), [int((t == 0).sum()) for t in transforms])
-    block = np.zeros(len(shard), np.int64)
+    """Rows of the joined transforms whose first ``depth`` symbols occur in another row too, and their blocks."""
+    symbol, before, base = np.concatenate(transforms), [], 0
+    for t in transforms:
+        # Row of the suffix that is one symbol longer: equal symbols keep their order.
+        longer = np.empty(len(t), np.int32)
+        longer[np.argsort(t, kind="stable")] = np.arange(base, base + len(t), dtype=np.int32)
+        before.append(longer)
+        base += len(t)
+    before = np.concatenate(before)
+    row, block = np.arange(base, dtype=np.int32), np.zeros(base, np.int32)
     for _ in range(depth):
-        symbol = np.empty(len(shard), np.uint16)
-        for i, t in enumerate(transforms):
-            symbol[shard == i] = t
-        order = np.argsort(symbol, kind="stable")
-        symbol, block, shard = symbol[order], block[order], shard[order]
-        block = np.cumsum(np.concatenate([[0], (np.diff(symbol.astype(np.int32)) != 0) | (np.diff(block) != 0)]))
-        # End marks keep the order of their strings, and are all alike.
-        shard[: len(marks)], block[: len(marks)] = marks, 0
-    return shard, block
+        leading = symbol[row]
+        order = np.argsort(leading, kind="stable")
+        order = order[np.searchsorted(leading[order], 1):]  # no string goes on past its start
+        leading, block, row = leading[order], block[order], before[row[order]]
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (leading[1:] != leading[:-1]) | (block[1:] != block[:-1])
+        several = ~(new[:-1] & new[1:])
+        row, block = row[several], np.cumsum(new[:-1], dtype=np.int32)[several]
+    return row, block
 
 
-def repeated(strings: list[bytes], length: int, shard_bytes: int = 1 << 19) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(string, offset, block) of every substring of ``length`` bytes; equal substrings have equal blocks."""
+def repeated(strings: list[bytes], length: int, shard_bytes: int = 1 << 17) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, offset, block) of every substring of ``length`` bytes that occurs twice or more; equal ones share a block."""
     shards, size = [[]], 0
     for s in strings:
         if size > shard_bytes:
@@ -60,12 +68,9 @@ def repeated(strings: list[bytes], length: int, shard_bytes: int = 1 << 19) -> t
         shards[-1].append(s)
         size += len(s) + 1
     sorted_, transforms = zip(*map(transform, shards))
-    source, block = merge(list(transforms), length)
+    row, block = merge(list(transforms), length)
+    bases = np.cumsum([0] + [len(order) for order in sorted_])
+    place = np.concatenate([order + base for order, base in zip(sorted_, bases)])[row]
     starts = np.cumsum([0] + [len(s) + 1 for s in strings])
-    place, base = np.empty(len(source), np.int64), 0
-    for i, order in enumerate(sorted_):
-        place[source == i] = order + base
-        base += len(order)
     string = np.searchsorted(starts, place, "right") - 1
-    inside = place + length < starts[string + 1]
-    return string[inside], (place - starts[string])[inside], block[inside]
+    return string, place - starts[string], block

@@ -1,12 +1,16 @@
 """Remove every byte of a text that lies in a 100-byte passage found earlier in the corpus.
 
-Equal passages choose the same anchor: the 48 bytes of least hash inside them.
+Equal passages choose the same anchor: the 64 bytes of least hash inside them.
 Neighbouring passages with one anchor form a segment, and only segments whose
 anchors are equal can hold equal passages, so segments are dealt out by anchor.
 A segment equal to an earlier one is repeated as a whole.  Different segments
 with one anchor are compared by merging the Burrows-Wheeler transforms of their
 bytes, which finds the passages they share.
 
+An anchor inside very common text has segments without bound.  Those are divided
+by the anchor's place in the passage: what is left then agrees in all but a few
+bytes, so copies are plentiful and different pieces few.
+
 Texts are compared as they came in; what is removed from one does not change
 what counts as repeated in another.
 """
@@ -18,17 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.llm.corpus import read_table, stored
 from celltrace.llm.interleaved_bwt import repeated
 
 PASSAGE = 100
-ANCHOR = 48
+ANCHOR = 64
 BYTES_AT_ONCE = 1 << 21
-MERGE_BYTES = 1 << 22
+MERGE_BYTES = 1 << 19
 BROADCAST_SEGMENTS = 1_000_000
+CROWD = 2_000
+PIECE = 6
 
 _PLACE_BITS = 24
 _VALUES = np.random.default_rng(0).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -44,6 +51,7 @@ def _powers(base: int) -> np.ndarray:
 _POWERS, _INVERSES = _powers(int(_FACTOR)), _powers(pow(int(_FACTOR), -1, 1 << 64))
 
 KEY = ["doc", "tie"]
+SEGMENT = "doc long, tie long, anchor long, whole long, start long, lead int, passages int"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -52,7 +60,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of the texts that meet at ``bounds``: anchor hash, hash of the whole, start, number of passages.
+    """Segments of the texts that meet at ``bounds``: anchor hash, hash of the whole, start, bytes before the anchor, number of passages.
 
     No passage lies across a bound.
     """
@@ -74,7 +82,8 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = first + PASSAGE <= bounds[np.searchsorted(bounds, first, "right")]
     first, count = first[inside], count[inside]
     whole = _mixed((sums[first + count + PASSAGE - 1] - sums[first]) * _INVERSES[first] + count.astype(np.uint64))
-    return grams[(last - (least[first] & last)).astype(np.int64)], whole, first, count
+    anchor = (last - (least[first] & last)).astype(np.int64)
+    return grams[anchor], whole, first, anchor - first, count
 
 
 def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +105,31 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _segment_rows(batch: pa.RecordBatch, parts: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     bounds = np.cumsum([0] + [len(p) for _, _, p in parts])
-    anchor, whole, first, count = segments(np.frombuffer(b"".join(p for _, _, p in parts), np.uint8), bounds)
+    anchor, whole, first, lead, count = segments(np.frombuffer(b"".join(p for _, _, p in parts), np.uint8), bounds)
     part = np.searchsorted(bounds, first, "right") - 1
     owner, offset = (np.array([p[k] for p in parts], np.int64)[part] for k in (0, 1))
     return pa.RecordBatch.from_pydict({
         "doc": batch["doc"].take(pa.array(owner)), "tie": batch["tie"].take(pa.array(owner)), "anchor": pa.array(anchor.view(np.int64)),
-        "whole": pa.array(whole.view(np.int64)), "start": pa.array(first - bounds[part] + offset), "passages": pa.array(count.astype(np.int64))})
+        "whole": pa.array(whole.view(np.int64)), "start": pa.array(first - bounds[part] + offset),
+        "lead": pa.array(lead.astype(np.int32)), "passages": pa.array(count.astype(np.int32))})
+
+
+def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of each wanted segment, as segments whose anchor is what all passages of a piece have in common."""
+    schema = pa.schema([(n, pa.int32() if n in ("lead", "passages") else pa.int64()) for n in ("doc", "tie", "anchor", "whole", "start", "lead", "passages")])
+    for batch in batches:
+        for row in batch.to_pylist():
+            text, out = row["text"].encode(), []
+            for s in row["wanted"]:
+                place, least = s["start"] + s["lead"], s["lead"] - s["passages"] + 1  # of the anchor; bytes before it in the last passage
+                for group in range(least // PIECE, s["lead"] // PIECE + 1):
+                    most = min(s["lead"], group * PIECE + PIECE - 1)
+                    start, count = place - most, most - max(least, group * PIECE) + 1
+                    common = text[place - group * PIECE: place - group * PIECE - PIECE + 1 + PASSAGE]
+                    hashes = np.array([xxhash.xxh3_64_intdigest(common, group),
+                                       xxhash.xxh3_64_intdigest(text[start: start + count + PASSAGE - 1], most)], np.uint64).view(np.int64)
+                    out.append((row["doc"], row["tie"], *hashes.tolist(), start, most, count))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +195,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                 + [("kept_sha256", pa.string()), ("kept", pa.string())]))
 
 
+def _shared(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of segments that equal an earlier one, and the first of each kind where an anchor has several kinds."""
+    segments = stored(segments, "segments")
+    several = (segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("mixed"))
+               .where("n > 1").drop("n"))
+    shared = stored(segments.join(several, "anchor"), "shared-segments")
+    kinds = shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first"),
+                                                  F.first("mixed").alias("several"))
+    earlier = F.struct("first.doc", "first.tie", "first.start") < F.struct(*KEY, "start")
+    copied = shared.join(kinds, ["anchor", "whole"]).where(earlier).select(
+        *KEY, "start", (F.col("start") + F.col("passages") + PASSAGE - 1).alias("end"))
+    return copied, stored(kinds.where("several").select("anchor", "first.*"), "kinds-of-segments")
+
+
+def _with_text(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Texts with the list of their ``wanted`` segments; few enough segments travel to the texts."""
+    wanted = segments.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "lead", "passages")).alias("wanted"))
+    return texts.join(F.broadcast(wanted) if segments.count() <= BROADCAST_SEGMENTS else wanted, KEY)
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """Every row without its repeated passages: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
 
@@ -177,21 +225,16 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tie"))
     long_ones = keyed.where(F.octet_length("text") >= PASSAGE).select(*KEY, "text")
-    found = long_ones.mapInArrow(_find_segments, "doc long, tie long, anchor long, whole long, start long, passages long")
-    same = Window.partitionBy("anchor", "whole").orderBy(*KEY, "start")
-    by_anchor = Window.partitionBy("anchor")
-    shared = stored(found.repartition("anchor").withColumn("turn", F.dense_rank().over(same))
-                    .withColumn("low", F.min("whole").over(by_anchor)).withColumn("high", F.max("whole").over(by_anchor))
-                    .where("turn > 1 OR low < high"), "shared-segments")
-    whole_spans = shared.where("turn > 1").select(*KEY, "start", (F.col("start") + F.col("passages") + PASSAGE - 1).alias("end"))
-    unclear = shared.where("turn = 1 AND low < high")
-    wanted = unclear.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "passages")).alias("wanted"))
-    if unclear.count() <= BROADCAST_SEGMENTS:
-        wanted = F.broadcast(wanted)
-    cut = long_ones.join(wanted, KEY).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
-    part_spans = cut.dropDuplicates([*KEY, "start"]).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare, "doc long, tie long, start long, end long")
-    spans = (whole_spans.unionByName(stored(part_spans, "repeated-spans")).groupBy(*KEY)
+    copied, mixed = _shared(long_ones.mapInArrow(_find_segments, SEGMENT))
+    crowds = mixed.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
+    crowded = mixed.join(crowds, "anchor", "left_semi")
+    if not crowded.isEmpty():
+        copied_pieces, pieces = _shared(_with_text(long_ones, crowded).mapInArrow(_divide, SEGMENT))
+        copied, mixed = copied.unionByName(copied_pieces), mixed.join(crowds, "anchor", "left_anti").unionByName(pieces)
+    cut = _with_text(long_ones, mixed).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
+    compared = (cut.repartition("anchor").dropDuplicates(["anchor", *KEY, "start"]).sortWithinPartitions("anchor")
+                .mapInArrow(_compare, "doc long, tie long, start long, end long"))
+    spans = (copied.unionByName(stored(compared, "repeated-spans")).groupBy(*KEY)
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return keyed.join(spans, KEY, "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from celltrace.llm import interleaved_bwt, repeated_passages as rp
 
 
@@ -23,18 +25,22 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return out
 
 
-def test_blocks_are_the_equal_substrings():
+def test_blocks_are_the_repeated_substrings():
     rng = random.Random(3)
     strings = [bytes(rng.choice(b"ab\x00\xff") for _ in range(rng.randint(0, 60))) for _ in range(60)] + [b"a" * 50, b""]
     string, offset, block = interleaved_bwt.repeated(strings, 5, shard_bytes=300)
-    texts = {}
-    for s, o, b in zip(string, offset, block):
-        texts.setdefault(b, set()).add(strings[s][o:o + 5])
-    assert len(string) == sum(max(0, len(s) - 4) for s in strings)
-    assert all(len(t) == 1 for t in texts.values()) and len(set.union(*texts.values())) == len(texts)
-
-
-def test_documents_equal_brute_force(spark, monkeypatch):
+    got, expected = {}, {}
+    for s, o, b in zip(string.tolist(), offset.tolist(), block.tolist()):
+        got.setdefault(b, set()).add((s, o))
+    for s, text in enumerate(strings):
+        for o in range(len(text) - 4):
+            expected.setdefault(text[o:o + 5], set()).add((s, o))
+    assert sorted(map(sorted, got.values())) == sorted(sorted(e) for e in expected.values() if len(e) > 1)
+
+
+@pytest.mark.parametrize("crowd", [1, 2_000])
+def test_documents_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(rp, "CROWD", crowd)
     monkeypatch.setattr(rp, "BYTES_AT_ONCE", 3000)
     monkeypatch.setattr(rp, "MERGE_BYTES", 2000)
     rng = random.Random(7)
