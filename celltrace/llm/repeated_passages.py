@@ -1,6 +1,6 @@
 """Remove every byte of a text that lies in a 100-byte passage found earlier in the corpus.
 
-Equal passages choose the same anchor: the 64 bytes of least hash inside them.
+Equal passages choose the same anchor: the 48 bytes of least hash inside them.
 Neighbouring passages with one anchor form a segment, and only segments whose
 anchors are equal can hold equal passages, so segments are dealt out by anchor.
 A segment equal to an earlier one is repeated as a whole.  Different segments
@@ -30,7 +30,7 @@ from celltrace.llm.corpus import read_table, stored
 from celltrace.llm.interleaved_bwt import repeated
 
 PASSAGE = 100
-ANCHOR = 64
+ANCHOR = 48
 BYTES_AT_ONCE = 1 << 21
 MERGE_BYTES = 1 << 19
 BROADCAST_SEGMENTS = 1_000_000
@@ -196,17 +196,18 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spans of segments that equal an earlier one, and the first of each kind where an anchor has several kinds."""
-    segments = stored(segments, "segments")
-    several = (segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("mixed"))
-               .where("n > 1").drop("n"))
+    """Spans of segments that equal an earlier one, and the first of each kind where an anchor has several ``kinds``.
+
+    Segments are worked out twice rather than stored: they take more room than the texts.
+    """
+    several = segments.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = stored(segments.join(several, "anchor"), "shared-segments")
-    kinds = shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first"),
-                                                  F.first("mixed").alias("several"))
+    kinds = shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first"))
     earlier = F.struct("first.doc", "first.tie", "first.start") < F.struct(*KEY, "start")
     copied = shared.join(kinds, ["anchor", "whole"]).where(earlier).select(
         *KEY, "start", (F.col("start") + F.col("passages") + PASSAGE - 1).alias("end"))
-    return copied, stored(kinds.where("several").select("anchor", "first.*"), "kinds-of-segments")
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    return copied, stored(kinds.join(mixed, "anchor").select("anchor", "kinds", "first.*"), "kinds-of-segments")
 
 
 def _with_text(texts: DataFrame, segments: DataFrame) -> DataFrame:
@@ -226,11 +227,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tie"))
     long_ones = keyed.where(F.octet_length("text") >= PASSAGE).select(*KEY, "text")
     copied, mixed = _shared(long_ones.mapInArrow(_find_segments, SEGMENT))
-    crowds = mixed.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
-    crowded = mixed.join(crowds, "anchor", "left_semi")
+    crowded = mixed.where(F.col("kinds") > CROWD)
     if not crowded.isEmpty():
         copied_pieces, pieces = _shared(_with_text(long_ones, crowded).mapInArrow(_divide, SEGMENT))
-        copied, mixed = copied.unionByName(copied_pieces), mixed.join(crowds, "anchor", "left_anti").unionByName(pieces)
+        copied, mixed = copied.unionByName(copied_pieces), mixed.where(F.col("kinds") <= CROWD).unionByName(pieces)
     cut = _with_text(long_ones, mixed).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
     compared = (cut.repartition("anchor").dropDuplicates(["anchor", *KEY, "start"]).sortWithinPartitions("anchor")
                 .mapInArrow(_compare, "doc long, tie long, start long, end long"))
