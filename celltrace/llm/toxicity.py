@@ -33,7 +33,7 @@ LEAST_ASSOCIATION = 3.0
 LEAST_DOCUMENTS = 3
 DOCUMENT_WEIGHT = 2.0
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 2048
 EVIDENCE = 3
 THRESHOLD = 0.3
 
@@ -93,13 +93,15 @@ class NeighbourIndex:
             entry = np.repeat(np.arange(len(part)), [len(t) for t, _ in part])
             np.maximum.at(self.most[:, b], terms, weights)
             order = np.argsort(terms, kind="stable")
-            self.blocks.append((terms[order], entry[order], weights[order], len(part)))
+            starts = np.searchsorted(terms[order], np.arange(len(self.idf) + 1))
+            self.blocks.append((starts, entry[order], weights[order], len(part)))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Unit vector of term counts; the last term is the document's own."""
         terms = np.array([*sorted(counts), len(self.idf) - 1], np.int64)
-        weights = np.array([1 + np.log(counts[t]) for t in terms[:-1].tolist()] + [1.0]) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
+        times = np.array([*map(counts.__getitem__, terms[:-1].tolist()), 1], float)
+        weights = (1 + np.log(times)) * self.idf[terms]
+        return terms, weights / np.sqrt(weights @ weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Entries that hold the nearest documents, most similar first, and their cosines.
@@ -112,12 +114,15 @@ class NeighbourIndex:
         entries, cosines, least, at = np.zeros(0, np.int64), np.zeros(0), -1.0, 0
         while at < len(order) and reach[order[at]] + 1e-5 >= least:
             b = int(order[at])
-            listed, entry, weight, size = self.blocks[b]
-            lo, hi = np.searchsorted(listed, terms), np.searchsorted(listed, terms, "right")
-            n = hi - lo
+            starts, entry, weight, size = self.blocks[b]
+            lo = starts[terms]
+            n = starts[terms + 1] - lo
             places = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
             scores = np.bincount(entry[places], weight[places] * np.repeat(weights, n), size)
-            entries, cosines = np.append(entries, b * BLOCK + np.arange(size)), np.append(cosines, scores)
+            # An entry holds a document or more, so no more than this many entries can be needed.
+            most = min(NEIGHBOURS + 1, size)
+            near = np.flatnonzero(scores >= max(least, np.partition(scores, size - most)[size - most]))
+            entries, cosines = np.append(entries, b * BLOCK + near), np.append(cosines, scores[near])
             best = np.lexsort((entries, -cosines))
             seen = np.cumsum(self.count[entries[best]] - (entries[best] == skip))
             enough = int(np.searchsorted(seen, NEIGHBOURS)) + 1

@@ -12,7 +12,8 @@ from celltrace.llm import toxicity
 from tests.conftest import data_dir
 
 
-def test_nearest_entries_equal_brute_force():
+def test_nearest_entries_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     rng = random.Random(8)
     idf = np.array([rng.uniform(0.5, 5) for _ in range(40)] + [1.0])
     rows = []
