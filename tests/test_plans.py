@@ -75,3 +75,9 @@ def test_range_joins_key_on_time_bins(spark):
         assert all("_time_bin" in j for j in joins)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_cell_path_computes_the_detection_once(spark):
+    d = data_dir("sf0.01")
+    scans = [_plan(job(spark, d)).count("FileScan parquet") for job in (call_analytics.cells_per_call, call_analytics.call_cell_path)]
+    assert scans[0] == scans[1] > 0
