@@ -33,7 +33,9 @@ LEAST_ASSOCIATION = 3.0
 LEAST_DOCUMENTS = 3
 DOCUMENT_WEIGHT = 2.0
 NEIGHBOURS = 15
-BLOCK = 2048
+BLOCK = 8192
+# A term that more than this share of a block's entries hold has its weights there as a full row.
+FULL_ROW_SHARE = 0.015
 EVIDENCE = 3
 THRESHOLD = 0.3
 
@@ -93,8 +95,15 @@ class NeighbourIndex:
             entry = np.repeat(np.arange(len(part)), [len(t) for t, _ in part])
             np.maximum.at(self.most[:, b], terms, weights)
             order = np.argsort(terms, kind="stable")
+            frequent = np.flatnonzero(np.bincount(terms, minlength=len(self.idf)) > FULL_ROW_SHARE * len(part))
+            row = np.full(len(self.idf), -1)
+            row[frequent] = np.arange(len(frequent))
+            full = np.zeros((len(frequent), len(part)), np.float32)
+            in_full = row[terms] >= 0
+            full[row[terms[in_full]], entry[in_full]] = weights[in_full]
+            order = order[~in_full[order]]
             starts = np.searchsorted(terms[order], np.arange(len(self.idf) + 1))
-            self.blocks.append((starts, entry[order], weights[order], len(part)))
+            self.blocks.append((row, full, starts, entry[order], weights[order]))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Unit vector of term counts; the last term is the document's own."""
@@ -114,11 +123,13 @@ class NeighbourIndex:
         entries, cosines, least, at = np.zeros(0, np.int64), np.zeros(0), -1.0, 0
         while at < len(order) and reach[order[at]] + 1e-5 >= least:
             b = int(order[at])
-            starts, entry, weight, size = self.blocks[b]
+            row, full, starts, entry, weight = self.blocks[b]
+            size, rows = full.shape[1], row[terms]
             lo = starts[terms]
             n = starts[terms + 1] - lo
             places = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
             scores = np.bincount(entry[places], weight[places] * np.repeat(weights, n), size)
+            scores = scores + weights[rows >= 0].astype(np.float32) @ full[rows[rows >= 0]]
             # An entry holds a document or more, so no more than this many entries can be needed.
             most = min(NEIGHBOURS + 1, size)
             near = np.flatnonzero(scores >= max(least, np.partition(scores, size - most)[size - most]))
