@@ -1,12 +1,14 @@
-"""Find documents whose sets of word shingles have a Jaccard similarity of 0.9 or more.
+"""Find documents whose sets of word shingles reach a Jaccard similarity, 0.9 unless told otherwise.
 
 Each set becomes a parity sketch: every shingle's hash is XORed into one cell,
 so two sketches differ in no more cells than the sets differ in shingles.  Sets
-of sizes a and b that reach the threshold differ in at most (a + b) / 19
-shingles.  For a band of sizes that bound gives a number of cells one above it:
-then at least one cell is equal, and a join on (band, cell, content) meets every
-pair.  A second sketch of single bits discards most of the others by its Hamming
-distance; what is left is compared shingle by shingle.
+of sizes a and b that reach the threshold t differ in at most
+(a + b) (1 - t) / (1 + t) shingles.  With more cells than that at least one is
+equal, and a join on (band of sizes, cell, content) meets every pair.  Cells of
+few shingles are equal in many unlike texts, so each set leaves out its lightest
+ones, as long as more cells stay than can differ.  A second sketch of single
+bits discards most of the other pairs by its Hamming distance; what is left is
+compared shingle by shingle.
 
 Equal sets are one node throughout, so thousands of copies cost as much as one.
 Inside a cell, sets are first compared with the cell's smallest set and their
@@ -18,6 +20,8 @@ blocks of bounded size for that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,7 +33,6 @@ from pyspark.sql import functions as F
 from celltrace.llm.corpus import read_table, stored
 from celltrace.operators.graph import connected_components
 
-SHINGLE = 3
 SKETCH_BITS = 1024
 BLOCK = 512
 FEW = 16
@@ -39,15 +42,31 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _size_bands() -> np.ndarray:
-    """First size of each band; similar sets lie in the same band or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] < 1 << 40:
-        bounds.append(bounds[-1] * 10 // 9 + 1)
-    return np.array(bounds)
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are similar: ``percent`` of all their shingles of ``width`` words are in both."""
 
+    width: int = 3
+    percent: int = 90
 
-BANDS = _size_bands()
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.percent < 100:
+            raise ValueError(f"no shingle width and percentage below 100: {self.width}, {self.percent}")
+
+    @cached_property
+    def bands(self) -> np.ndarray:
+        """First size of each band; similar sets lie in the same band or in neighbouring ones."""
+        bounds = [1]
+        while bounds[-1] < 1 << 40:
+            bounds.append(bounds[-1] * 100 // self.percent + 1)
+        return np.array(bounds)
+
+    def most_apart(self, shingles: int) -> int:
+        """In how many shingles two similar sets can differ that have so many together."""
+        return (100 - self.percent) * shingles // (100 + self.percent)
+
+
+DEFAULT = Likeness()
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -64,11 +83,11 @@ class _WordHashes(dict):
 _word_hashes = _WordHashes()
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's three-word shingles, A-Z in lower case.
+def shingle_set(text: str | None, width: int = DEFAULT.width) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles of ``width`` words, A-Z in lower case.
 
-    A text of one or two words has its whole sequence as only shingle; a text
-    without words has none.
+    A text of fewer words has its whole sequence as only shingle; a text without
+    words has none.
     """
     words = (text or "").encode().translate(_LOWER).split()
     if not words:
@@ -76,28 +95,38 @@ def shingle_set(text: str | None) -> np.ndarray:
     if len(_word_hashes) > 500_000:
         _word_hashes.clear()
     h = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
+    width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         out = _mixed(out + h[i: len(h) - width + 1 + i])
     return np.unique(out)
 
 
-def cell_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of the set's sketch cells, for the pair of bands that starts at its own and the one before."""
-    if not len(shingles):
+def cell_keys(shingles: np.ndarray, like: Likeness = DEFAULT) -> np.ndarray:
+    """Keys of the set's sketch cells, for the pair of bands that starts at its own and the one before.
+
+    An equal cell holds equally many shingles in both sets.  So if each set keeps
+    all cells from some weight on, and more of them than can differ, the set with
+    the higher weight has an equal cell among its own, and the other keeps it too.
+    """
+    n = len(shingles)
+    if not n:
         return np.zeros(0, np.int64)
-    band, keys = int(np.searchsorted(BANDS, len(shingles), "right")) - 1, []
+    band, keys = int(np.searchsorted(like.bands, n, "right")) - 1, []
     for first in (band - 1, band):
         if first < 0:
             continue
-        cells = int(2 * (BANDS[first + 2] - 1) // 19) + 1
-        cell = (shingles >> np.uint64(16)) % np.uint64(cells)
+        largest = int(like.bands[first + 2]) - 1
+        cells = like.most_apart(2 * largest) * 5 // 4 + 1
+        cell = ((shingles >> np.uint64(16)) % np.uint64(cells)).astype(np.int64)
         order = np.argsort(cell, kind="stable")
-        at = np.flatnonzero(np.diff(cell[order], prepend=np.uint64(1 << 40)))
+        at = np.flatnonzero(np.diff(cell[order], prepend=-1))
         content = np.zeros(cells, np.uint64)
-        content[cell[order][at].astype(int)] = np.bitwise_xor.reduceat(shingles[order], at)
-        keys.append(_mixed(content + _mixed(np.arange(cells, dtype=np.uint64) + np.uint64(first << 40))))
+        content[cell[order][at]] = np.bitwise_xor.reduceat(shingles[order], at)
+        weight = np.bincount(cell, minlength=cells)
+        apart = like.most_apart(n + min(largest, n * 100 // like.percent))
+        kept = weight >= np.sort(weight)[cells - 1 - apart]
+        keys.append(_mixed(content + _mixed(np.arange(cells, dtype=np.uint64) + np.uint64(first << 40)))[kept])
     return np.concatenate(keys).view(np.int64)
 
 
@@ -107,33 +136,33 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
     for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
-        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        sets = [shingle_set(t, like.width) for t in batch["text"].to_pylist()]
         ids = [int((_mixed(np.bitwise_xor.reduce(s) + _mixed(s.sum(dtype=np.uint64) + np.uint64(len(s))))).view(np.int64))
                if len(s) else None for s in sets]
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.int64()),
             "sketch": pa.array([bit_sketch(s) for s in sets], pa.binary()),
-            "cells": pa.array([cell_keys(s) for s in sets], pa.list_(pa.int64()))})
+            "cells": pa.array([cell_keys(s, like) for s in sets], pa.list_(pa.int64()))})
 
 
-def _within_reach(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
+def _within_reach(a: pd.DataFrame, b: pd.DataFrame, like: Likeness) -> np.ndarray:
     """Whether sizes and Hamming distance allow each pair of rows (n, sketch) to be similar."""
     bits = [np.frombuffer(b"".join(x["sketch"]), np.uint64).reshape(-1, SKETCH_BITS // 64) for x in (a, b)]
     apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
     n, m = a["n"].to_numpy(), b["n"].to_numpy()
-    return (19 * apart <= n + m) & (10 * np.minimum(n, m) >= 9 * np.maximum(n, m))
+    return (apart <= like.most_apart(n + m)) & (100 * np.minimum(n, m) >= like.percent * np.maximum(n, m))
 
 
-def _prune(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _prune(frames: Iterator[pd.DataFrame], like: Likeness) -> Iterator[pd.DataFrame]:
     for f in frames:
         if len(f):
             a, b = (f[["n_" + s, "sketch_" + s]].set_axis(["n", "sketch"], axis=1) for s in "ab")
-            yield f.loc[_within_reach(a, b), ["a", "b"]]
+            yield f.loc[_within_reach(a, b, like), ["a", "b"]]
 
 
-def _block_pairs(block: pd.DataFrame) -> pd.DataFrame:
+def _block_pairs(block: pd.DataFrame, like: Likeness) -> pd.DataFrame:
     """Pairs of a block pair's sets that lie in different components and may be similar."""
     one, two = block["one"].iloc[0], block["two"].iloc[0]
     left, right = (block[block["block"] == b] for b in (one, two))
@@ -141,51 +170,53 @@ def _block_pairs(block: pd.DataFrame) -> pd.DataFrame:
     if one == two:
         apart &= left["set_id"].to_numpy()[:, None] > right["set_id"].to_numpy()
     i, j = np.nonzero(apart)
-    keep = _within_reach(left.iloc[i], right.iloc[j]) if len(i) else np.zeros(0, bool)
+    keep = _within_reach(left.iloc[i], right.iloc[j], like) if len(i) else np.zeros(0, bool)
     ids = np.sort(np.column_stack([left["set_id"].to_numpy()[i[keep]], right["set_id"].to_numpy()[j[keep]]]), axis=1)
     return pd.DataFrame(ids, columns=["a", "b"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch["shingles_a"], batch["shingles_b"]):
             a, b = a.values.to_numpy(), b.values.to_numpy()
             both = len(a) + len(b) - len(np.union1d(a, b))
-            keep.append(100 * both >= 90 * (len(a) + len(b) - both))
+            keep.append(100 * both >= like.percent * (len(a) + len(b) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _in_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _in_reach(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) of sets whose sizes and sketches allow them to be similar."""
     sides = [sets.select(F.col("set_id").alias(s), F.col("n").alias("n_" + s), F.col("sketch").alias("sketch_" + s)) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(_prune, "a long, b long")
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(lambda f: _prune(f, like), "a long, b long")
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, shingles: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) of sets that reach the threshold, compared shingle by shingle."""
     with_a = pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
     with_both = with_a.join(shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-    return with_both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verify, "a long, b long")
+    return with_both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(lambda b: _verify(b, like), "a long, b long")
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
-        sets = [shingle_set(t).view(np.int64) for t in batch["text"].to_pylist()]
+        sets = [shingle_set(t, width).view(np.int64) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
+def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DEFAULT.percent) -> DataFrame:
     """Groups of similar texts: doc_id, n_shingles, n_links and component_id for every row.
 
     component_id is the smallest doc_id that the row reaches over links between
     similar texts; n_links counts the different sets found similar to the row's
     on the way to that answer.  Rows with a null doc_id take part and never name
     a group.  Texts without words are linked with nothing, and are their own
-    component.
+    component.  Texts are similar when ``percent`` of all their shingles of
+    ``width`` words are in both.
     """
+    like = Likeness(width, percent)
     sketched = stored(docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_id long, sketch binary, cells array<long>"), "shingle-sketches")
+        lambda b: _sketch(b, like), "doc_id long, n_shingles long, set_id long, sketch binary, cells array<long>"), "shingle-sketches")
     sets = sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     cells = (sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("cells").alias("cells"))
@@ -202,10 +233,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
     if sets.count() <= BROADCAST_SETS:
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
-    shingles = stored(texts.mapInArrow(_shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "candidate-shingles")
+    shingles = stored(texts.mapInArrow(lambda b: _shingles(b, width), "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "candidate-shingles")
 
     near = shared.select(F.explode(F.array("before", "least")).alias("a"), F.col("set_id").alias("b")).where("a < b").distinct()
-    links = stored(_similar(_in_reach(near, sets), shingles), "similar-sets")
+    links = stored(_similar(_in_reach(near, sets, like), shingles, like), "similar-sets")
     apart = connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b")
 
     # Cells whose members are not yet one component: compare across components.
@@ -221,8 +252,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("members") - 1) / BLOCK))))
               .select("cell", "set_id", "component", "n", "sketch", "block", F.least("block", "other").alias("one"),
                       F.greatest("block", "other").alias("two")))
-    across = _in_reach(across, sets).unionByName(blocks.groupBy("cell", "one", "two").applyInPandas(_block_pairs, "a long, b long")).distinct()
-    links = links.unionByName(stored(_similar(across, shingles), "similar-sets"))
+    across = _in_reach(across, sets, like).unionByName(blocks.groupBy("cell", "one", "two").applyInPandas(lambda f: _block_pairs(f, like), "a long, b long")).distinct()
+    links = links.unionByName(stored(_similar(across, shingles, like), "similar-sets"))
     components = connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b")
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
@@ -234,13 +265,13 @@ def group_similar(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def first_of_each_group(docs: DataFrame) -> DataFrame:
+def first_of_each_group(docs: DataFrame, width: int = DEFAULT.width, percent: int = DEFAULT.percent) -> DataFrame:
     """Keep one document of each group of similar texts, the one of the smallest doc_id.
 
     Rows that repeat a kept doc_id with the same text go too.  Rows without a
     doc_id stay, as no smallest one can be named among them.
     """
-    keep = group_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
+    keep = group_similar(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
     if keep.count() <= BROADCAST_SETS:
         keep = F.broadcast(keep)
     named = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -18,8 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return similar_texts.first_of_each_group(docs)
+    """Keep one document of each group of near copies: 80 % of all five-word shingles are in both."""
+    return similar_texts.first_of_each_group(docs, width=5, percent=80)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,3 +19,9 @@ def test_stages_keep_the_columns_and_shrink_the_corpus(spark):
     assert mixed.columns == columns
     tokens = corpus_pipeline.tokenize(spark, mixed, d)
     assert tokens.count() == mixed.count()
+
+
+def test_a_copy_without_its_end_is_a_near_copy(spark):
+    words = [str(i) for i in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:170])), (3, " ".join(words[:120]))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_similar(spark, docs, "").collect()) == [1, 3]

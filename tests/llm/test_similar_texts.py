@@ -11,17 +11,17 @@ import pytest
 from celltrace.llm import similar_texts as st
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, width: int) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
-    sets = [shingles(t) for _, t in rows]
+def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    sets = [shingles(t, width) for _, t in rows]
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = group[i], group[j]
                 group = [b if g == a else g for g in group]
     return sorted(((d, len(sets[i]), min(rows[j][0] for j in range(len(rows)) if group[j] == group[i]))
@@ -42,16 +42,16 @@ def made_up_texts(rng: random.Random) -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize("few", [1, 16])
-def test_groups_equal_brute_force(spark, monkeypatch, few):
+@pytest.mark.parametrize("few, width, percent", [(1, 3, 90), (16, 3, 90), (1, 5, 80), (16, 5, 80)])
+def test_groups_equal_brute_force(spark, monkeypatch, few, width, percent):
     monkeypatch.setattr(st, "BLOCK", 3)
     monkeypatch.setattr(st, "FEW", few)
     rng = random.Random(5)
     texts = made_up_texts(rng)
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, set_id string")
-    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in st.group_similar(docs).collect())
-    assert got == brute_force(rows)
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in st.group_similar(docs, width, percent).collect())
+    assert got == brute_force(rows, width, percent)
 
 
 def test_similar_sets_share_a_cell_and_sketches_bound_their_distance():
@@ -68,6 +68,20 @@ def test_similar_sets_share_a_cell_and_sketches_bound_their_distance():
             assert (bits[0] != bits[1]).sum() <= len(np.setxor1d(a, b))
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 97])
+def test_similar_sets_share_a_cell_at_every_threshold(percent):
+    like, rng = st.Likeness(5, percent), np.random.default_rng(3)
+    for n in (1, 2, 5, 9, 10, 33, 100, 700):
+        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        for _ in range(60):
+            gone = rng.integers(0, n * (100 - percent) // 100 + 1)
+            b = rng.choice(a, n - gone, replace=False)
+            extra = rng.integers(0, (100 * len(b) - percent * n) // percent + 1)
+            b = np.union1d(b, rng.integers(0, 1 << 63, extra).astype(np.uint64))
+            assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+            assert set(st.cell_keys(a, like)) & set(st.cell_keys(b, like))
+
+
 def test_one_of_each_group_stays(spark):
     long = " ".join(map(str, range(100)))
     rows = [(3, long, None), (1, long + " x", "s"), (1, long + " x", "s"), (2, "other words here", "s"), (7, "", "s"), (8, None, "s"), (None, long, "s")]
