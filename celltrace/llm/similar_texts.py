@@ -142,7 +142,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.Re
         ids = [int((_mixed(np.bitwise_xor.reduce(s) + _mixed(s.sum(dtype=np.uint64) + np.uint64(len(s))))).view(np.int64))
                if len(s) else None for s in sets]
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.int64()),
+            "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.int64()),
             "sketch": pa.array([bit_sketch(s) for s in sets], pa.binary()),
             "cells": pa.array([cell_keys(s, like) for s in sets], pa.list_(pa.int64()))})
 
@@ -204,21 +204,14 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DEFAULT.percent) -> DataFrame:
-    """Groups of similar texts: doc_id, n_shingles, n_links and component_id for every row.
+def _components(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, the component of each set that shares a cell, and the links found between sets.
 
-    component_id is the smallest doc_id that the row reaches over links between
-    similar texts; n_links counts the different sets found similar to the row's
-    on the way to that answer.  Rows with a null doc_id take part and never name
-    a group.  Texts without words are linked with nothing, and are their own
-    component.  Texts are similar when ``percent`` of all their shingles of
-    ``width`` words are in both.
+    An id need not name one text, so a row is known by its id and the hash of its text.
     """
-    like = Likeness(width, percent)
-    sketched = stored(docs.select("doc_id", "text").mapInArrow(
-        lambda b: _sketch(b, like), "doc_id long, n_shingles long, set_id long, sketch binary, cells array<long>"), "shingle-sketches")
-    sets = sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sketched = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        lambda b: _sketch(b, like), "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary, cells array<long>"), "shingle-sketches")
+    sets = sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     cells = (sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("cells").alias("cells"))
              .select("set_id", F.explode("cells").alias("cell")))
     in_cell = Window.partitionBy("cell")
@@ -227,13 +220,14 @@ def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DE
                     .where("least < most").drop("most"), "shared-cells")
     members = shared.select("set_id").distinct()
     sets = stored(sets.join(members, "set_id"), "candidate-sets")
-    # One document of each set brings the shingles; few enough ids travel to the texts, more are shuffled.
+    # One text of each set brings the shingles, if possible one with an id; few enough travel to the texts, more are shuffled.
     wanted = (sketched.where("set_id IS NOT NULL").join(sets.select("set_id"), "set_id")
-              .groupBy("set_id").agg(F.min(F.struct("doc_id")).alias("d")).select("set_id", "d.doc_id"))
+              .groupBy("set_id").agg(F.max(F.struct("doc_id", "text_hash")).alias("d")).select("set_id", "d.*"))
     if sets.count() <= BROADCAST_SETS:
         wanted = F.broadcast(wanted)
-    texts = docs.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
-    shingles = stored(texts.mapInArrow(lambda b: _shingles(b, width), "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "candidate-shingles")
+    texts = docs.select(F.col("doc_id").alias("_id"), "text", F.xxhash64("text").alias("_hash")).join(
+        wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))).select("set_id", "text")
+    shingles = stored(texts.mapInArrow(lambda b: _shingles(b, like.width), "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "candidate-shingles")
 
     near = shared.select(F.explode(F.array("before", "least")).alias("a"), F.col("set_id").alias("b")).where("a < b").distinct()
     links = stored(_similar(_in_reach(near, sets, like), shingles, like), "similar-sets")
@@ -254,8 +248,20 @@ def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DE
                       F.greatest("block", "other").alias("two")))
     across = _in_reach(across, sets, like).unionByName(blocks.groupBy("cell", "one", "two").applyInPandas(lambda f: _block_pairs(f, like), "a long, b long")).distinct()
     links = links.unionByName(stored(_similar(across, shingles, like), "similar-sets"))
-    components = connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b")
+    return sketched, connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b"), links
 
+
+def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DEFAULT.percent) -> DataFrame:
+    """Groups of similar texts: doc_id, n_shingles, n_links and component_id for every row.
+
+    component_id is the smallest doc_id that the row reaches over links between
+    similar texts; n_links counts the different sets found similar to the row's
+    on the way to that answer.  Rows with a null doc_id take part and never name
+    a group.  Texts without words are linked with nothing, and are their own
+    component.  Texts are similar when ``percent`` of all their shingles of
+    ``width`` words are in both.
+    """
+    sketched, components, links = _components(docs, Likeness(width, percent))
     degrees = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = (sketched.select("set_id", "doc_id").where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
                .join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
@@ -271,11 +277,16 @@ def first_of_each_group(docs: DataFrame, width: int = DEFAULT.width, percent: in
     Rows that repeat a kept doc_id with the same text go too.  Rows without a
     doc_id stay, as no smallest one can be named among them.
     """
-    keep = group_similar(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
+    sketched, components, _ = _components(docs, Likeness(width, percent))
+    named = sketched.where("doc_id IS NOT NULL").select("set_id", F.struct("doc_id", "text_hash").alias("row"))
+    firsts = (named.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("row")).join(components, "set_id", "left")
+              .groupBy(F.coalesce("component", "set_id")).agg(F.min("row").alias("row")).select("row"))
+    keep = stored(firsts.unionByName(named.where("set_id IS NULL").select("row"))
+                  .select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")), "first-documents")
     if keep.count() <= BROADCAST_SETS:
         keep = F.broadcast(keep)
-    named = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    kept = docs.join(keep, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

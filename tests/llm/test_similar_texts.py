@@ -90,3 +90,15 @@ def test_one_of_each_group_stays(spark):
     assert out.columns == docs.columns
     assert sorted(r["doc_id"] or -1 for r in out.collect()) == [-1, 1, 2, 7, 8]
     assert st.first_of_each_group(docs.limit(0)).collect() == []
+
+
+def test_different_texts_under_one_id_or_none(spark):
+    """Each near copy is found although its id, or no id, also stands at other texts."""
+    texts = [" ".join(str(1000 * k + i) for i in range(100)) for k in range(12)]
+    rows = [(i, t + " end") for i, t in enumerate(texts, 10)] + [(None if k % 2 else 5, t) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [(k, texts[k]) for k in (1, 3)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in st.group_similar(docs).where("doc_id >= 10").collect()}
+    assert got == {10 + k: 5 if k % 2 == 0 else k if k in (1, 3) else 10 + k for k in range(12)}
+    assert st.group_similar(docs).where("n_links = 0").count() == 0
+    kept = sorted((r["doc_id"], r["text"]) for r in st.first_of_each_group(docs).where("doc_id IS NOT NULL").collect())
+    assert kept == sorted([(5, texts[k]) for k in range(0, 12, 2)] + [(k, texts[k]) for k in (1, 3)] + [(10 + k, texts[k] + " end") for k in (5, 7, 9, 11)])
