@@ -15,6 +15,10 @@ Inside a cell, sets are first compared with the cell's smallest set and their
 neighbour, which joins groups of near copies at a cost linear in their size.
 Only members that are still apart meet pair by pair; large cells are cut into
 blocks of bounded size for that.
+
+That finds the groups, not every link inside them.  Links join only members of
+one group, so they are counted there: parts of a group of bounded size meet in
+twos, and a matrix product gives the shingles that each pair has in common.
 """
 
 from __future__ import annotations
@@ -37,6 +41,10 @@ SKETCH_BITS = 1024
 BLOCK = 512
 FEW = 16
 BROADCAST_SETS = 500_000
+#: Shingles in one part of a group when links are counted; each set weighs SET_WEIGHT more, which bounds their number.
+PART_SHINGLES = 1 << 21
+SET_WEIGHT = 2048
+COLUMNS = 4096
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -204,8 +212,48 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
+def _count_links(part: pd.DataFrame, like: Likeness) -> pd.DataFrame:
+    """For the sets of two parts of a group, or of one, how many of the other part each is similar to."""
+    one, two = part["one"].iloc[0], part["two"].iloc[0]
+    left, right = (np.flatnonzero(part["part"] == p) for p in (one, two))
+    sizes = part["shingles"].map(len).to_numpy()
+    _, column, times = np.unique(np.concatenate(part["shingles"].to_list()), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(part)), sizes)[times[column] > 1]
+    column = (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(part), COLUMNS), np.float32)
+        holds[row[here], column[here] - start] = 1
+        both += holds[left] @ holds[right].T
+    both = both.astype(np.int64)
+    similar = 100 * both >= like.percent * (sizes[left][:, None] + sizes[right] - both)
+    if one == two:
+        np.fill_diagonal(similar, False)
+        return pd.DataFrame({"set_id": part["set_id"].to_numpy()[left], "n_links": similar.sum(axis=1)})
+    return pd.DataFrame({"set_id": part["set_id"].to_numpy()[np.concatenate([left, right])],
+                         "n_links": np.concatenate([similar.sum(axis=1), similar.sum(axis=0)])})
+
+
+def _links_of_each(components: DataFrame, shingles: DataFrame, like: Likeness) -> DataFrame:
+    """How many other sets each set of a group is similar to: set_id, n_links."""
+    sized = components.join(shingles.select("set_id", F.size("shingles").alias("n")), "set_id")
+    groups = sized.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum(F.col("n") + SET_WEIGHT).alias("weight")).where("members > 1")
+    members = components.join(groups, "component")
+    parts = F.ceil(F.col("weight") / PART_SHINGLES)
+    meetings = (members.where("members > 2").withColumn("part", F.pmod(F.xxhash64("set_id"), parts))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+                .select("set_id", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+    counted = (meetings.join(shingles, "set_id").groupBy("component", "one", "two")
+               .applyInPandas(lambda p: _count_links(p, like), "set_id long, n_links long"))
+    pairs = members.where("members = 2").select("set_id", F.lit(1).cast("long").alias("n_links"))
+    return counted.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).unionByName(pairs)
+
+
 def _components(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every row's set, the component of each set that shares a cell, and the links found between sets.
+    """Every row's set, the component of each set that shares a cell, and the shingles of those sets.
 
     An id need not name one text, so a row is known by its id and the hash of its text.
     """
@@ -248,21 +296,22 @@ def _components(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame,
                       F.greatest("block", "other").alias("two")))
     across = _in_reach(across, sets, like).unionByName(blocks.groupBy("cell", "one", "two").applyInPandas(lambda f: _block_pairs(f, like), "a long, b long")).distinct()
     links = links.unionByName(stored(_similar(across, shingles, like), "similar-sets"))
-    return sketched, connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b"), links
+    return sketched, connected_components(sets.select("set_id"), links, node="set_id", src="a", dst="b"), shingles
 
 
 def group_similar(docs: DataFrame, width: int = DEFAULT.width, percent: int = DEFAULT.percent) -> DataFrame:
     """Groups of similar texts: doc_id, n_shingles, n_links and component_id for every row.
 
     component_id is the smallest doc_id that the row reaches over links between
-    similar texts; n_links counts the different sets found similar to the row's
-    on the way to that answer.  Rows with a null doc_id take part and never name
-    a group.  Texts without words are linked with nothing, and are their own
+    similar texts; n_links counts all different sets that are similar to the
+    row's.  Rows with a null doc_id take part and never name a group.  Texts without words are linked with nothing, and are their own
     component.  Texts are similar when ``percent`` of all their shingles of
     ``width`` words are in both.
     """
-    sketched, components, links = _components(docs, Likeness(width, percent))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
+    like = Likeness(width, percent)
+    sketched, components, shingles = _components(docs, like)
+    components = stored(components, "set-components")
+    degrees = _links_of_each(components, shingles, like)
     grouped = (sketched.select("set_id", "doc_id").where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
                .join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))

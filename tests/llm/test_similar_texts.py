@@ -19,12 +19,16 @@ def shingles(text: str | None, width: int) -> set:
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     sets = [shingles(t, width) for _, t in rows]
     group = list(range(len(rows)))
+    linked = [set() for _ in rows]
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = group[i], group[j]
+                if sets[i] != sets[j]:
+                    linked[i].add(frozenset(sets[j]))
+                    linked[j].add(frozenset(sets[i]))
                 group = [b if g == a else g for g in group]
-    return sorted(((d, len(sets[i]), min(rows[j][0] for j in range(len(rows)) if group[j] == group[i]))
+    return sorted(((d, len(sets[i]), len(linked[i]), min(rows[j][0] for j in range(len(rows)) if group[j] == group[i]))
                    for i, (d, _) in enumerate(rows)))
 
 
@@ -46,11 +50,12 @@ def made_up_texts(rng: random.Random) -> list[str | None]:
 def test_groups_equal_brute_force(spark, monkeypatch, few, width, percent):
     monkeypatch.setattr(st, "BLOCK", 3)
     monkeypatch.setattr(st, "FEW", few)
+    monkeypatch.setattr(st, "PART_SHINGLES", 5000 * few)
     rng = random.Random(5)
     texts = made_up_texts(rng)
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, set_id string")
-    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in st.group_similar(docs, width, percent).collect())
+    got = sorted((r["doc_id"], r["n_shingles"], r["n_links"], r["component_id"]) for r in st.group_similar(docs, width, percent).collect())
     assert got == brute_force(rows, width, percent)
 
 
@@ -102,3 +107,9 @@ def test_different_texts_under_one_id_or_none(spark):
     assert st.group_similar(docs).where("n_links = 0").count() == 0
     kept = sorted((r["doc_id"], r["text"]) for r in st.first_of_each_group(docs).where("doc_id IS NOT NULL").collect())
     assert kept == sorted([(5, texts[k]) for k in range(0, 12, 2)] + [(k, texts[k]) for k in (1, 3)] + [(10 + k, texts[k] + " end") for k in (5, 7, 9, 11)])
+
+
+def test_every_link_of_a_large_group_counts(spark):
+    words = [str(i) for i in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(words[:k] + ["x"] + words[k + 1:])) for k in range(100)], "doc_id long, text string")
+    assert {(r["n_links"], r["component_id"]) for r in st.group_similar(docs).collect()} == {(99, 0)}
