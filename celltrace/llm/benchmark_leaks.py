@@ -17,13 +17,15 @@ larger benchmark takes more passes over the documents, not more memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property, reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrace.llm.corpus import read_table
+from celltrace.llm.corpus import read_table, stored
 
 Q = 12
 WINDOW = 64
@@ -157,10 +159,10 @@ def find_passages(index: PassageIndex, texts: list[str]) -> Iterator[tuple[int,
             yield i, index.ids[item], edits
 
 
-def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts in groups of bounded size; a very long text comes in overlapping parts."""
+def _portions(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Plain texts in groups of bounded size; a very long text comes in overlapping parts."""
     owners, parts, size = [], [], 0
-    for i, text in enumerate(map(plain, texts)):
+    for i, text in enumerate(texts):
         for start in range(0, max(1, len(text) - 2 * WINDOW), CHARS_AT_ONCE):
             part = text[start: start + CHARS_AT_ONCE + 2 * WINDOW]
             owners, parts, size = owners + [i], parts + [part], size + len(part)
@@ -171,55 +173,80 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
         yield owners, parts
 
 
-def _scan(batches: Iterator[pa.RecordBatch], index: PassageIndex) -> Iterator[pa.RecordBatch]:
-    """Add ``_leaks`` to each row: the items whose passages its text holds, with their edits."""
-    kind = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
-    for batch in batches:
-        leaks: list[dict] = [{} for _ in range(batch.num_rows)]
-        for owners, parts in _portions(batch["text"].to_pylist()):
-            for i, item, edits in find_passages(index, parts):
-                row = leaks[owners[i]]
-                row[item] = min(edits, row.get(item, edits))
-        column = pa.array([[{"item_id": k, "edits": v} for k, v in sorted(x.items())] for x in leaks], kind)
-        yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "_leaks"])
+class ShortItems:
+    """Items too short for edits: found as they are, from word to word."""
 
+    def __init__(self, items: list[tuple[int | None, str]]) -> None:
+        self.ids: dict[str, list[int | None]] = {}
+        for i, text in items:
+            self.ids.setdefault(f" {text} ", []).append(i)
 
-def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[PassageIndex]:
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for text in self.ids:
+            found.add_word(text, text)
+        found.make_automaton()
+        return found
+
+    def inside(self, text: str) -> set[int | None]:
+        return {i for _, item in self.automaton.iter(f" {text} ") for i in self.ids[item]} if self.ids else set()
+
+
+def _leaks(texts: list[str | None], index: PassageIndex, short: ShortItems) -> list[list[dict]]:
+    """For each text, the items whose passages it holds, with their edits."""
+    texts = list(map(plain, texts))
+    leaks: list[dict] = [dict.fromkeys(short.inside(t), 0) for t in texts]
+    for owners, parts in _portions(texts):
+        for i, item, edits in find_passages(index, parts):
+            row = leaks[owners[i]]
+            row[item] = min(edits, row.get(item, edits))
+    return [[{"item_id": k, "edits": v} for k, v in sorted(x.items(), key=lambda r: (r[0] is None, r[0]))] for x in leaks]
+
+
+def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[tuple[PassageIndex, ShortItems]]:
     """Indexes over the benchmark, each over items of about ``block_chars`` characters in all.
 
-    Items with fewer than ``LEAST_LENGTH`` characters name no passage and are left out.
+    Items under ``LEAST_LENGTH`` characters are for exact search.  A single word
+    names no passage, and neither does a null or empty text; such items are left out.
     """
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // block_chars
     for b in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).collect()
-        kept = [(r["item_id"], plain(r["text"])) for r in rows]
-        yield PassageIndex([(i, t) for i, t in sorted(kept) if len(t) >= LEAST_LENGTH])
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
+        kept = sorted(((r["item_id"], plain(r["text"])) for r in rows), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+        yield (PassageIndex([(i, t) for i, t in kept if len(t) >= LEAST_LENGTH]),
+               ShortItems([(i, t) for i, t in kept if len(t) < LEAST_LENGTH and " " in t]))
+
+
+def leaks_of(text: Column, block: tuple[PassageIndex, ShortItems], spark: SparkSession) -> Column:
+    """The items of a block whose passages a text column holds, as an array of (item_id, edits)."""
+    shared, kind = spark.sparkContext.broadcast(block), pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(_leaks(texts.to_pylist(), *shared.value), kind)
 
-def with_leaks(docs: DataFrame, index: PassageIndex) -> DataFrame:
-    """``docs`` with the column ``_leaks``, an array of (item_id, edits)."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    schema = docs.schema.simpleString()[len("struct<"):-1]
-    return docs.mapInArrow(lambda b: _scan(b, shared.value), f"{schema},_leaks:array<struct<item_id:bigint,edits:int>>")
+    return F.arrow_udf(search, "array<struct<item_id: long, edits: int>>")(text)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage: doc_id, item_id, edits.
 
-    Null and empty texts share nothing; of repeated rows each is reported.
+    Null and empty texts share nothing; of repeated rows each is reported.  Items
+    without an id are reported with a null one.
     """
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
-    for index in passage_blocks(benchmark):
-        found = found.unionByName(with_leaks(docs.select("doc_id", "text"), index).select("doc_id", F.inline("_leaks")))
-    return found
+    spark, parts = docs.sparkSession, []
+    for block in passage_blocks(benchmark):
+        # Stored block by block, so that tasks hold one index at a time.
+        parts.append(stored(docs.select("doc_id", F.explode(leaks_of(F.col("text"), block, spark)).alias("leak")).select("doc_id", "leak.*"), "leaks"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
-    for index in passage_blocks(benchmark):
-        docs = with_leaks(docs, index).where(F.size("_leaks") == 0).drop("_leaks")
+    for i, block in enumerate(passage_blocks(benchmark)):
+        docs = (stored(docs, "searched") if i else docs).where(F.size(leaks_of(F.col("text"), block, docs.sparkSession)) == 0)
     return docs
 
 

@@ -83,15 +83,14 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 class _WordHashes(dict):
+    """Hashes of words, kept for one task: workers are used again, and by other jobs too."""
+
     def __missing__(self, word: bytes) -> int:
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
 
 
-_word_hashes = _WordHashes()
-
-
-def shingle_set(text: str | None, width: int = DEFAULT.width) -> np.ndarray:
+def shingle_set(text: str | None, width: int = DEFAULT.width, hashes: _WordHashes | None = None) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles of ``width`` words, A-Z in lower case.
 
     A text of fewer words has its whole sequence as only shingle; a text without
@@ -100,9 +99,10 @@ def shingle_set(text: str | None, width: int = DEFAULT.width) -> np.ndarray:
     words = (text or "").encode().translate(_LOWER).split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_word_hashes) > 500_000:
-        _word_hashes.clear()
-    h = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = _WordHashes() if hashes is None else hashes
+    if len(hashes) > 200_000:
+        hashes.clear()
+    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
@@ -145,8 +145,9 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
     for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
-        sets = [shingle_set(t, like.width) for t in batch["text"].to_pylist()]
+        sets = [shingle_set(t, like.width, hashes) for t in batch["text"].to_pylist()]
         ids = [int((_mixed(np.bitwise_xor.reduce(s) + _mixed(s.sum(dtype=np.uint64) + np.uint64(len(s))))).view(np.int64))
                if len(s) else None for s in sets]
         yield pa.RecordBatch.from_pydict({
@@ -207,8 +208,9 @@ def _similar(pairs: DataFrame, shingles: DataFrame, like: Likeness) -> DataFrame
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
     for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
-        sets = [shingle_set(t, width).view(np.int64) for t in batch["text"].to_pylist()]
+        sets = [shingle_set(t, width, hashes).view(np.int64) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 

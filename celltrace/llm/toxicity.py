@@ -15,6 +15,7 @@ named as evidence.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -39,7 +40,7 @@ FULL_ROW_SHARE = 0.015
 EVIDENCE = 3
 THRESHOLD = 0.3
 
-_OUTSIDE_WORDS = "".join(map(chr, [*range(33, 39), *range(40, 65), *range(91, 97), *range(123, 127)])) + "'"
+_OUTSIDE_WORDS = string.punctuation + string.digits
 
 
 def word_terms(word: str) -> tuple[str, ...]:
@@ -54,12 +55,16 @@ class _Terms(dict):
     def __init__(self, vocabulary: dict[str, int] | None) -> None:
         super().__init__()
         self.vocabulary = vocabulary
+        self.begins = {t.removeprefix("^")[:4] for t in vocabulary or ()}
 
     def __missing__(self, word: str) -> tuple:
-        terms = word_terms(word)
-        if self.vocabulary is not None:
-            terms = tuple(self.vocabulary[t] for t in terms if t in self.vocabulary)
-        if len(self) > 500_000:
+        if self.vocabulary is None:
+            terms = word_terms(word)
+        elif word.strip(_OUTSIDE_WORDS)[:4] in self.begins:  # most words have no term
+            terms = tuple(self.vocabulary[t] for t in word_terms(word) if t in self.vocabulary)
+        else:
+            terms = ()
+        if len(self) > 200_000:
             self.clear()
         self[word] = terms
         return terms
@@ -242,44 +247,47 @@ def build_index(idf: np.ndarray, rows: pd.DataFrame, calibrate_on: int = 2_000)
     return index
 
 
-def _score(batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int], index: NeighbourIndex) -> Iterator[pa.RecordBatch]:
-    kind = pa.struct({"score": pa.float64(), "evidence": pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64()}))})
-    terms, known = _Terms(vocabulary), {}
-    for batch in batches:
-        out = []
-        for text in batch["text"].to_pylist():
-            counts = terms.count(text)
-            key = tuple(sorted(counts.items()))
-            if key not in known:
-                if len(known) > 50_000:
-                    known.clear()
-                entries, cosines = index.nearest(*index.vector(counts))
-                known[key] = {"score": index.probability(index.vote(entries, cosines)), "evidence": [
-                    {"doc_id": int(index.example[e]), "cosine": float(c)} for e, c in zip(entries[:EVIDENCE], cosines)]}
-            out.append(known[key])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, kind)], names=[*batch.schema.names, "_toxicity"])
-
-
-def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the column ``_toxicity``: score from 0 to 1, and the nearest labelled documents as evidence.
-
-    Only ``text`` is looked at.  A null text scores like an empty one.
+def _scores(texts: pa.Array, terms: _Terms, index: NeighbourIndex, known: dict) -> list[dict]:
+    out = []
+    for text in texts.to_pylist():
+        counts = terms.count(text)
+        key = np.array(sorted(counts.items()), np.uint32).tobytes()  # a tenth of the room that tuples take
+        if key not in known:
+            if len(known) > 20_000:
+                known.clear()
+            entries, cosines = index.nearest(*index.vector(counts))
+            known[key] = {"score": index.probability(index.vote(entries, cosines)), "evidence": [
+                {"doc_id": int(index.example[e]), "cosine": float(c)} for e, c in zip(entries[:EVIDENCE], cosines)]}
+        out.append(known[key])
+    return out
+
+
+def toxicity_of(text: Column, labelled: DataFrame, labels: DataFrame) -> Column:
+    """Score from 0 to 1 of a text column, and the nearest labelled documents as evidence.
+
+    A null text scores like an empty one.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn(labelled, labels))
-    schema = docs.schema.simpleString()[len("struct<"):-1]
-    return docs.mapInArrow(lambda b: _score(b, *model.value),
-                           f"{schema},_toxicity:struct<score:double,evidence:array<struct<doc_id:bigint,cosine:double>>>")
+    model = labelled.sparkSession.sparkContext.broadcast(learn(labelled, labels))
+    kind = pa.struct({"score": pa.float64(), "evidence": pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64()}))})
+
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, index = model.value
+        terms, known = _Terms(vocabulary), {}
+        for texts in batches:
+            yield pa.array(_scores(texts, terms, index, known), kind)
+
+    return F.arrow_udf(scored, "score double, evidence array<struct<doc_id: long, cosine: double>>")(text)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below the threshold."""
-    return with_toxicity(docs, docs, labels).where(F.col("_toxicity.score") < threshold).drop("_toxicity")
+    return docs.where(toxicity_of(F.col("text"), docs, labels)["score"] < threshold)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    score = F.col("_toxicity.score")
-    return with_toxicity(docs, docs, read_table(spark, data_dir, "labels")).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"),
-        F.col("_toxicity.evidence").alias("evidence"))
+    scored = docs.select("doc_id", toxicity_of(F.col("text"), docs, read_table(spark, data_dir, "labels")).alias("toxicity"))
+    score = F.col("toxicity.score")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"),
+                         F.col("toxicity.evidence").alias("evidence"))

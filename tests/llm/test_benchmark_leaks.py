@@ -50,12 +50,13 @@ def test_documents_with_passages(spark, monkeypatch):
     filler = " ".join("".join(rng.choice("klmnop") for _ in range(5)) for _ in range(400))
     rows = [(1, filler + "\n" + items[0].upper().replace(" ", " \n") + filler), (2, filler), (3, None), (4, ""), (5, items[1][:70] + filler),
             (5, items[1][:70] + filler), (None, items[2]), (6, items[3][:40])]
-    docs = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame(list(enumerate(items)) + [(9, None), (None, "x"), (8, "short"), (0, items[0])], "item_id long, text string")
+    rows += [(7, filler + " Two\nwords!"), (8, "two words!x")]
+    docs = spark.createDataFrame([(d, t, 0, 1) for d, t in rows], "doc_id long, text string, item_id int, `a-b my col` int")
+    bench = spark.createDataFrame(list(enumerate(items)) + [(9, None), (None, "x"), (8, "short"), (0, items[0]), (None, "two words!")], "item_id long, text string")
     for blocks in (10**6, 150):
         monkeypatch.setattr(bl.passage_blocks, "__defaults__", (blocks,))
         got = sorted(((r["doc_id"] or 0, r["item_id"]) for r in bl.find_leaks(docs, bench).collect()))
-        assert got == [(0, 2), (1, 0), (5, 1), (5, 1)]
+        assert got == [(0, 2), (1, 0), (5, 1), (5, 1), (7, None)]
     clean = bl.without_leaks(docs, bench)
-    assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4, 6]
+    assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4, 6, 8]
     assert bl.find_leaks(docs.limit(0), bench.limit(0)).collect() == []

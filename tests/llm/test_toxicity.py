@@ -51,7 +51,7 @@ def test_odd_rows(spark):
     # Made-up insults and small talk.
     rows = [(i, "you rotten scoundrel " + str(i) if i % 3 == 0 else "a fine day " + str(i), "x") for i in range(90)]
     rows += [(None, None, None), (3, "", "x"), (3, "", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `my _toxicity` string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(80)] + [(None, 1), (5, None), (999, 1)], "doc_id long, toxic int")
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns
