@@ -24,31 +24,69 @@ from pyspark.sql import functions as F
 from celltrace.functions.clock import floor_div
 
 BIN_COLUMN = "_time_bin"
+#: How many bins of one level make one of the next.
+WIDER = 64
 
 
-def _bins(lo: Column, hi: Column, bin_size: int) -> Column:
+def _small_bins(lo: Column, hi: Column, bin_size: int) -> Column:
     """Every bin that a non-inverted range [lo, hi] touches (NULL for NULL or inverted ranges)."""
-    first = floor_div(lo, bin_size)
-    last = floor_div(hi, bin_size)
-    return F.when(lo <= hi, F.sequence(first, last))
+    return F.when(lo <= hi, F.sequence(floor_div(lo, bin_size), floor_div(hi, bin_size)))
+
+
+def levels_for(left: DataFrame, lo: Column, hi: Column, bin_size: int) -> int:
+    """How many bin sizes the longest range of ``left`` needs, so that no range covers more than a few hundred bins."""
+    longest = left.agg(F.max(F.when(lo <= hi, floor_div(hi, bin_size) - floor_div(lo, bin_size)))).first()[0] or 0
+    levels = 1
+    while longest > 2 * WIDER:
+        longest, levels = longest // WIDER, levels + 1
+    return levels
+
+
+def _bins(lo: Column, hi: Column, bin_size: int, levels: int = 1) -> Column:
+    """Bins (level, bin) that make up a non-inverted range [lo, hi] (NULL for NULL or inverted ranges).
+
+    Bins of each level are ``WIDER`` times as long as those of the one below.  The
+    ends of a range take small bins, its middle takes the largest that fit.
+    """
+    def run(level: int, first: Column, last: Column) -> Column:
+        bins = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(bins, lambda b: F.struct(F.lit(level).alias("level"), b.alias("bin")))
+
+    def inside(level: int) -> tuple[Column, Column]:
+        """First and last bin of a level that lie wholly inside the range (none: the first is after the last)."""
+        wide = WIDER ** level
+        return floor_div(floor_div(lo, bin_size) + (wide - 1), wide), floor_div(floor_div(hi, bin_size) + 1, wide) - 1
+
+    parts = []
+    for level in range(levels - 1):
+        (first, last), (up_first, up_last) = inside(level), inside(level + 1)
+        middle = up_first <= up_last
+        parts += [run(level, first, F.when(middle, up_first * WIDER - 1).otherwise(last)),
+                  run(level, F.when(middle, (up_last + 1) * WIDER).otherwise(last + 1), last)]
+    parts.append(run(levels - 1, *inside(levels - 1)))
+    return F.when(lo <= hi, F.concat(*parts))
 
 
 def range_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lo: Column,
-               hi: Column, time: str, bin_size: int, how: str = "inner") -> DataFrame:
+               hi: Column, time: str, bin_size: int, how: str = "inner", levels: int = 1) -> DataFrame:
     """Join rows of ``right`` whose ``time`` lies in the left row's closed range [lo, hi].
 
     ``on`` lists (left column, right column) equality pairs.  ``lo`` and ``hi``
     are expressions over ``left``; ``time`` is a column of ``right``.  Column
     names of the two sides must not clash apart from what the caller drops.
     Only inner joins are supported: an outer join would emit one unmatched
-    row per bin.
+    row per bin.  ``levels`` above 1 is for ranges of any length (see
+    ``levels_for``): rows of ``right`` are then repeated once per level.
     """
     if how != "inner":
         raise ValueError("range_join supports inner joins only")
     lo_name, hi_name = "_range_lo", "_range_hi"
     l = (left.withColumn(lo_name, lo).withColumn(hi_name, hi)
-         .withColumn(BIN_COLUMN, F.explode(_bins(F.col(lo_name), F.col(hi_name), bin_size))))
-    r = right.withColumn(BIN_COLUMN + "_r", floor_div(F.col(time), bin_size))
+         .withColumn(BIN_COLUMN, F.explode(_bins(F.col(lo_name), F.col(hi_name), bin_size, levels) if levels > 1 else
+                                           _small_bins(F.col(lo_name), F.col(hi_name), bin_size))))
+    bin_ = floor_div(F.col(time), bin_size)
+    r = right.withColumn(BIN_COLUMN + "_r", bin_ if levels == 1 else F.explode(F.array(*(
+        F.struct(F.lit(k).alias("level"), floor_div(bin_, WIDER ** k).alias("bin")) for k in range(levels)))))
     cond = l[BIN_COLUMN] == r[BIN_COLUMN + "_r"]
     for lc, rc in on:
         cond = cond & (l[lc] == r[rc])
@@ -73,6 +111,6 @@ def band_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
 
 
 def interval_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lo: str,
-                  hi: str, time: str, bin_size: int = 300) -> DataFrame:
+                  hi: str, time: str, bin_size: int = 300, levels: int = 1) -> DataFrame:
     """Join rows of ``right`` whose ``time`` lies in the left interval [lo, hi]."""
-    return range_join(left, right, on, F.col(lo), F.col(hi), time, bin_size)
+    return range_join(left, right, on, F.col(lo), F.col(hi), time, bin_size, levels=levels)

@@ -16,13 +16,28 @@ declared column order, since the catalog puts partition columns last.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 
+# Folder name of an empty text: Spark would file it with NULL.
+EMPTY_FOLDER = "__EMPTY__"
+
+
+def to_folder(column: str) -> Column:
+    """A partition column as it is filed: the empty text has a folder of its own."""
+    return F.when(F.col(column) == "", EMPTY_FOLDER).otherwise(F.col(column)).alias(column)
+
+
+def from_folder(column: str) -> Column:
+    """A partition column's values as they were before ``to_folder``; filters on it still prune folders."""
+    return F.when(F.col(column) == EMPTY_FOLDER, "").otherwise(F.col(column)).alias(column)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -49,6 +64,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def sub_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Partition folders (``column=value``) ``depth`` levels below a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jvm.org.apache.hadoop.fs.Path(path + "/*=*" * depth))
+    return [f.getPath().toString() for f in found or []]
+
+
+def sql_value(folder: str) -> str:
+    """The value of a partition folder's name as SQL."""
+    value = unquote(folder.partition("=")[2])
+    return "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else _sql_literal(value)
+
+
 def cluster_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition rows by ``key`` and sort each partition by it.
 
@@ -63,7 +92,8 @@ def cluster_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a catalogued table by name, in the declared column order when given."""
     df = spark.table(name)
-    return df.select(*columns) if columns else df
+    filed = {c.name for c in spark.catalog.listColumns(name) if c.isPartition and c.dataType == "string"}
+    return df.select(*(from_folder(c) if c in filed else c for c in columns or df.columns))
 
 
 def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
@@ -73,13 +103,15 @@ def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str]
     ``rebalance`` groups rows by the partition columns before writing, with
     adaptive execution splitting large groups into files of the advisory
     size.  Without it every task writes a small file into every partition it
-    holds.  Returns the table read back by name.
+    holds.  Returns the table read back by name.  Read it with ``read_table``
+    wherever a text partition column may be empty.
     """
     spark = df.sparkSession
     cols = list(columns or df.columns)
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
-    (df.select(*cols).write.format("parquet").mode("overwrite")
+    filed = {f.name for f in df.schema if f.name in partition_by and isinstance(f.dataType, T.StringType)}
+    (df.select(*(to_folder(c) if c in filed else c for c in cols)).write.format("parquet").mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).option("path", path).saveAsTable(name))
     return read_table(spark, name, cols)

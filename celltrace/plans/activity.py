@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celltrace.functions.clock import floor_div
 from celltrace.functions.phones import normalize_phone, subscriber_key
 from celltrace.operators.bearer import bearer_markers
-from celltrace.operators.range_join import interval_join
+from celltrace.operators.ordered import BUCKET_SECONDS, latest_value, next_row
+from celltrace.operators.range_join import interval_join, levels_for
 from celltrace.schemas import ACTIVATE
 from celltrace.sources import lake
 
@@ -62,51 +62,31 @@ def subscriber_top_cell(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("_top.n").alias("top_events"), "n_events")
 
 
-def next_in_order(df: DataFrame, key: str, time: str, tie: str, bucket_seconds: int = 3600) -> DataFrame:
-    """Add ``next_time`` and ``next_tie``: the following row per key in (time, tie) order.
-
-    A window over a whole key would put a hot key in one task, so rows are
-    ordered within (key, time bucket), and the last row of a bucket takes the
-    first row of the key's next non-empty bucket.  That second window runs
-    over one row per bucket, so it stays small however many rows a key has.
-    """
-    bucket = floor_div(time, bucket_seconds)
-    rows = df.withColumn("_b", bucket)
-    inner = Window.partitionBy(key, "_b").orderBy(time, tie)
-    rows = rows.select("*", F.lead(time).over(inner).alias("_nt"), F.lead(tie).over(inner).alias("_nk"))
-    heads = rows.groupBy(key, "_b").agg(F.min(F.struct(F.col(time).alias("t"), F.col(tie).alias("k"))).alias("_h"))
-    following = heads.select(key, "_b", F.lead("_h").over(Window.partitionBy(key).orderBy("_b")).alias("_nh"))
-    return (rows.join(following, [key, "_b"], "left")
-            .select(*df.columns,
-                    F.coalesce("_nt", F.col("_nh.t")).alias("next_time"),
-                    F.when(F.col("_nt").isNotNull(), F.col("_nk")).otherwise(F.col("_nh.k")).alias("next_tie")))
-
-
-def bearer_sessions(spark: SparkSession, data_dir: str, bin_size: int = 900) -> DataFrame:
+def bearer_sessions(spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Sessions from each subscriber's bearer activations to the next deactivation.
 
     Activation ``a`` ends at the least deactivation ``d >= a`` with no other
     activation in ``(a, d]``.  In the subscriber's distinct marker times,
     ordered by time with an activation before a deactivation at the same
     second, that is exactly the next marker when it is a deactivation; when
-    the next marker is another activation the session has no end.  Events
-    inside each closed session are attached by a binned range join.
+    the next marker is another activation the session has no end.  Sessions
+    therefore never overlap: an event can only belong to the latest one that
+    started, however long that lasts.
     """
-    ev = lake.read_events(spark, data_dir).where(F.col("msisdn").isNotNull())
-    marks = (bearer_markers(ev).where(F.col("event_time").isNotNull())
-             .select("msisdn", F.col("event_time").alias("t"),
-                     F.when(F.col("event_id") == ACTIVATE, 0).otherwise(1).alias("kind"))
+    ev = lake.read_events(spark, data_dir).where("msisdn IS NOT NULL AND event_time IS NOT NULL")
+    marks = (bearer_markers(ev).select("msisdn", F.col("event_time").alias("t"), F.when(F.col("event_id") == ACTIVATE, 0).otherwise(1).alias("kind"))
              .distinct())
-    sess = (next_in_order(marks, "msisdn", "t", "kind")
-            .where(F.col("kind") == 0)
-            .select("msisdn", F.col("t").alias("start_time"),
-                    F.when(F.col("next_tie") == 1, F.col("next_time")).alias("end_time")))
-    e = ev.select(F.col("msisdn").alias("e_msisdn"), "event_time", "eci")
-    inside = interval_join(sess.where(F.col("end_time").isNotNull()), e, on=[("msisdn", "e_msisdn")],
-                           lo="start_time", hi="end_time", time="event_time", bin_size=bin_size)
-    counts = inside.groupBy("msisdn", "start_time").agg(
-        F.count(F.lit(1)).alias("n_events"), F.countDistinct("eci").alias("n_cells"))
-    return (sess.join(counts, ["msisdn", "start_time"], "left")
+    following = next_row(marks, "msisdn", "t", "kind", ["t", "kind"], "next", bucket=bucket_seconds)
+    sessions = following.where("kind = 0").select("msisdn", F.col("t").alias("start_time"), F.when(F.col("next.kind") == 1, F.col("next.t")).alias("end_time"))
+    # Starts and events in one order; at the same second the start comes first (an event's cell is its tie).
+    per_cell = ev.groupBy("msisdn", F.col("event_time").alias("t"), "eci").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_cell.withColumn("tie", F.struct(F.lit(1).alias("kind"), "eci")).withColumn("session", F.lit(None).cast("struct<start_time: bigint, end_time: bigint>")).unionByName(
+        sessions.select("msisdn", F.col("start_time").alias("t"), F.lit(None).cast("bigint").alias("eci"), F.lit(0).cast("bigint").alias("n"),
+                        F.struct(F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("eci")).alias("tie"), F.struct("start_time", "end_time").alias("session")))
+    inside = latest_value(rows, "msisdn", "t", "tie", F.col("session"), "latest", bucket_seconds).where("n > 0 AND t <= latest.end_time")
+    counts = inside.groupBy("msisdn", F.col("latest.start_time").alias("start_time")).agg(
+        F.sum("n").alias("n_events"), F.countDistinct("eci").alias("n_cells"))
+    return (sessions.join(counts, ["msisdn", "start_time"], "left")
             .select("msisdn", "start_time", "end_time",
                     F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
                     F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_cells")))
@@ -162,29 +142,20 @@ def call_setup_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_calls(spark: SparkSession, data_dir: str, bin_size: int = 300) -> DataFrame:
     """Pairs of calls of one subscriber whose spans share at least one second.
 
-    Spans are binned by time and paired only inside a shared bin; a pair is
-    kept in the one bin that holds the start of its overlap, so it is found
-    once without comparing calls that are far apart in time.  With bins about
-    as long as a call, the pairs compared in a bin are the calls actually
-    running then, so a subscriber with many short calls in a row is not
-    compared pair by pair across the hour.
+    Of two such calls, the one that starts later starts within the other's span.
+    So spans meet starts in a range join: calls are compared with those that start
+    while they run, and a span of any length, such as one with its end in
+    milliseconds, costs a few hundred rows.
     """
     spans = (lake.read_calls(spark, data_dir)
              .select(subscriber_key().alias("join_key"), "call_id", "start_ts", "end_call_ts")
              .where(F.col("join_key").isNotNull() & (F.col("end_call_ts") >= F.col("start_ts")))
              .distinct())
-    binned = spans.withColumn("_bin", F.explode(F.sequence(floor_div("start_ts", bin_size),
-                                                           floor_div("end_call_ts", bin_size))))
-    a = binned.alias("a")
-    b = binned.alias("b")
-    pairs = a.join(b, (F.col("a.join_key") == F.col("b.join_key")) & (F.col("a._bin") == F.col("b._bin"))
-                   & (F.col("a.call_id") < F.col("b.call_id"))
-                   & (F.col("a.start_ts") <= F.col("b.end_call_ts"))
-                   & (F.col("b.start_ts") <= F.col("a.end_call_ts"))
-                   & (floor_div(F.greatest(F.col("a.start_ts"), F.col("b.start_ts")), bin_size)
-                      == F.col("a._bin")))
-    return pairs.select(F.col("a.join_key").alias("join_key"), F.col("a.call_id").alias("call_id_a"),
-                        F.col("b.call_id").alias("call_id_b")).distinct()
+    starts = spans.select(F.col("join_key").alias("_key"), F.col("call_id").alias("_id"), F.col("start_ts").alias("_start"))
+    levels = levels_for(lake.read_calls(spark, data_dir), F.col("start_ts"), F.col("end_call_ts"), bin_size)
+    pairs = interval_join(spans, starts, on=[("join_key", "_key")], lo="start_ts", hi="end_call_ts", time="_start", bin_size=bin_size, levels=levels)
+    return (pairs.where("call_id != _id")
+            .select("join_key", F.least("call_id", "_id").alias("call_id_a"), F.greatest("call_id", "_id").alias("call_id_b")).distinct())
 
 
 # ------------------------------------------------------ expected-result SQL

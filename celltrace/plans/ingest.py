@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace import schemas
-from celltrace.operators.tables import declare_table, list_partitions, write_table
+from celltrace.operators.tables import declare_table, from_folder, list_partitions, read_table, write_table
 from celltrace.session import table_location
 from celltrace.sources import lake
 
@@ -45,10 +45,10 @@ def partition_counts(spark: SparkSession, name: str) -> DataFrame:
     # The catalog escapes characters that paths cannot hold; a plus sign stands for itself.
     date = F.url_decode(F.replace(F.regexp_extract(part, r"part_date=([^/]*)", 1), F.lit("+"), F.lit("%2B")))
     hour = F.regexp_extract(part, r"part_hour=([^/]*)", 1)
-    published = spec.select(
-        F.when(date != NULL_PARTITION, date).alias("part_date"),
+    published = spec.withColumn("part_date", date).select(
+        F.when(date != NULL_PARTITION, from_folder("part_date")).alias("part_date"),
         F.when(hour != NULL_PARTITION, hour.cast("long")).alias("part_hour"))
-    counts = spark.table(name).groupBy("part_date", "part_hour").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = read_table(spark, name).groupBy("part_date", "part_hour").agg(F.count(F.lit(1)).alias("n_rows"))
     cond = (published["part_date"].eqNullSafe(counts["part_date"])
             & published["part_hour"].eqNullSafe(counts["part_hour"]))
     return (published.join(counts, cond, "left")
@@ -103,7 +103,7 @@ def write_stats(table: DataFrame) -> DataFrame:
 def ingest_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the calls and report what the insert wrote per partition."""
     ingest_calls(spark, data_dir)
-    return write_stats(spark.table(CALL_TABLE))
+    return write_stats(read_table(spark, CALL_TABLE))
 
 
 def register_event_table(spark: SparkSession, data_dir: str, name: str = "ebs_raw") -> DataFrame:
