@@ -21,6 +21,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +57,15 @@ def cut_text(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
+@lru_cache(maxsize=1)
 def encoder(definition: str, typecode: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as an array's bytes, equal to encoding each text whole."""
+    """A function from texts to their ids as an array's bytes, equal to encoding each text whole.
+
+    A Python worker keeps it, and the pieces it remembers, from task to task.
+    """
     tokenizer = load_tokenizer(definition)
     parts = Remembered(lambda new: [array(typecode, e.ids).tobytes()
-                                    for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], limit=800_000)
+                                    for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], limit=300_000)
 
     def encode(texts: list[str]) -> list[bytes]:
         cut = [cut_text(t) for t in texts]

@@ -31,17 +31,24 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class Remembered:
     """Values of text pieces, computed in batches, remembered up to ``limit`` pieces.
 
-    Most pieces of a corpus are few words repeated often.  When the memory is
-    full it starts afresh; results never depend on what is remembered.
+    Most pieces of a corpus are few words repeated often.  When half the room is
+    taken, pieces not seen since the last time are forgotten; results never
+    depend on what is remembered.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000) -> None:
-        self.compute, self.limit, self.known = compute, limit, {}
+        self.compute, self.limit, self.recent, self.earlier = compute, limit, {}, {}
 
     def of(self, pieces: Iterable[list[str]]) -> dict:
         """A mapping that holds at least all the given pieces."""
-        if len(self.known) > self.limit:
-            self.known = {}
-        new = [p for p in set().union(*pieces) if p not in self.known]
-        self.known.update(zip(new, self.compute(new)))
-        return self.known
+        if len(self.recent) > self.limit // 2:
+            self.recent, self.earlier = {}, self.recent
+        new = []
+        for piece in set().union(*pieces).difference(self.recent):
+            value = self.earlier.get(piece)
+            if value is None:
+                new.append(piece)
+            else:
+                self.recent[piece] = value
+        self.recent.update(zip(new, self.compute(new)))
+        return self.recent
