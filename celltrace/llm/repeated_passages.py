@@ -18,7 +18,7 @@ what counts as repeated in another.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ BYTES_AT_ONCE = 1 << 21
 MERGE_BYTES = 1 << 19
 BROADCAST_SEGMENTS = 1_000_000
 CROWD = 2_000
+FILTER_BITS = 26
 PIECE = 6
 
 _PLACE_BITS = 24
@@ -195,13 +196,42 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                 + [("kept_sha256", pa.string()), ("kept", pa.string())]))
 
 
-def _shared(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        anchor, n = np.unique(batch["anchor"].to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"anchor": anchor, "n": n})
+
+
+def _filter_of(anchors: DataFrame) -> np.ndarray:
+    """One bit for each value of an anchor's first ``FILTER_BITS`` bits, set if any of the anchors has it.
+
+    Its size is fixed.  The more anchors there are the more others pass as well.
+    """
+    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    words = anchors.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _passing(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slot = batch["anchor"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        yield batch.filter(pa.array((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)))
+
+
+def _shared(texts: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> tuple[DataFrame, DataFrame]:
     """Spans of segments that equal an earlier one, and the first of each kind where an anchor has several ``kinds``.
 
-    Segments are worked out twice rather than stored: they take more room than the texts.
+    Segments are found twice rather than stored: they take more room than the
+    texts.  The second time, a filter keeps most that are alone with their anchor
+    from leaving their task.
     """
-    several = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = stored(segments.join(several, "anchor"), "shared-segments")
+    several = stored(texts.mapInArrow(lambda b: _count_anchors(find(b)), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+                     .where("n > 1").select("anchor"), "shared-anchors")
+    bits = texts.sparkSession.sparkContext.broadcast(_filter_of(several))
+    shared = stored(texts.mapInArrow(lambda b: _passing(find(b), bits.value), SEGMENT).join(several, "anchor"), "shared-segments")
     kinds = shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first"))
     earlier = F.struct("first.doc", "first.tie", "first.start") < F.struct(*KEY, "start")
     copied = shared.join(kinds, ["anchor", "whole"]).where(earlier).select(
@@ -226,10 +256,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tie"))
     long_ones = keyed.where(F.octet_length("text") >= PASSAGE).select(*KEY, "text")
-    copied, mixed = _shared(long_ones.mapInArrow(_find_segments, SEGMENT))
+    copied, mixed = _shared(long_ones, _find_segments)
     crowded = mixed.where(F.col("kinds") > CROWD)
     if not crowded.isEmpty():
-        copied_pieces, pieces = _shared(_with_text(long_ones, crowded).mapInArrow(_divide, SEGMENT))
+        copied_pieces, pieces = _shared(_with_text(long_ones, crowded), _divide)
         copied, mixed = copied.unionByName(copied_pieces), mixed.where(F.col("kinds") <= CROWD).unionByName(pieces)
     cut = _with_text(long_ones, mixed).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
     compared = (cut.repartition("anchor").dropDuplicates(["anchor", *KEY, "start"]).sortWithinPartitions("anchor")
