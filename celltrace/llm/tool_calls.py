@@ -13,16 +13,19 @@ gathered in one task.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrace.llm.corpus import stored
 
 KEY = ["conv_id", "call_id"]
+DEEPEST = 100
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
@@ -30,15 +33,16 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 def schema_errors(value: Any, schema: dict, at: str = "arguments") -> list[str]:
     """What keeps a value from its JSON schema.
 
-    Understands type, enum, required, properties, additionalProperties (false),
+    Understands type (also a list of them), enum, required, properties, additionalProperties (false),
     items, minimum and maximum.  A reference to another call's result fits
     anything.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind not in ("boolean",)):
-        return [f"{at} is not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return [f"{at} is not of type {' or '.join(kinds)}"]
     errors = [f"{at} is not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, (int, float)):
         errors += [f"{at} is below {schema['minimum']}"] if value < schema.get("minimum", value) else []
@@ -59,18 +63,40 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def _parsed(text: str | None) -> Any:
+def _finite(text: str) -> float:
+    if not math.isfinite(value := float(text)):
+        raise ValueError(text)
+    return value
+
+
+def parsed(text: str | None) -> tuple[Any, list[str]]:
+    """The value of a JSON text, and the ids of the calls whose results it needs.
+
+    What is no JSON gives None: also NaN and numbers without end, and values
+    nested more than ``DEEPEST`` levels.
+    """
     try:
-        return json.loads(text)
-    except (TypeError, ValueError):
-        return None
+        value = json.loads(text, parse_constant=_finite, parse_float=_finite)
+    except (TypeError, ValueError, RecursionError):
+        return None, []
+    needs, level, depth = [], [value], 0
+    while level:
+        if (depth := depth + 1) > DEEPEST:
+            return None, []
+        needs += [v["$result"] for v in level if isinstance(v, dict) and set(v) == {"$result"} and isinstance(v["$result"], str)]
+        level = [x for v in level if isinstance(v, (dict, list)) for x in (v.values() if isinstance(v, dict) else v)]
+    return value, needs
+
+
+def _needs(arguments: pa.Array) -> pa.Array:
+    return pa.array([parsed(a)[1] for a in arguments.to_pylist()], pa.list_(pa.string()))
 
 
 def _serialise(frames: Iterator[pd.DataFrame], schemas: dict[str, dict]) -> Iterator[pd.DataFrame]:
     for f in frames:
         errors, lines = [], []
         for call_id, name, arguments, result in zip(f["call_id"], f["name"], f["arguments"], f["result"]):
-            value = _parsed(arguments)
+            value, _ = parsed(arguments)
             found = ["arguments are not a JSON object"] if not isinstance(value, dict) else []
             found += [f"tool {name} is not known"] if name not in schemas else [] if found else schema_errors(value, schemas[name])
             errors.append(found)
@@ -84,7 +110,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
     Needs of calls that do not exist are passed over.  Calls that need each
     other in a circle, and those that need them, have no level.
     """
-    named = F.expr(r"""regexp_extract_all(arguments, '"\\$result"\\s*:\\s*"([^"]*)"', 1)""")
+    named = F.arrow_udf(_needs, "array<string>")("arguments")
     needs = calls.select("conv_id", F.col("call_id").alias("by"), F.explode(F.array_distinct(named)).alias("call_id")).join(calls.select(KEY), KEY)
     waiting = stored(needs, "call-needs")
     levels = stored(calls.select(KEY).join(waiting.select("conv_id", F.col("by").alias("call_id")), KEY, "left_anti")
@@ -106,7 +132,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``calls``: conv_id, call_id, turn, name, arguments (JSON text).  ``results``:
     conv_id, call_id, turn, content.  Calls without a conversation or an id
     cannot be linked and are left out.  Of calls or results that repeat an id,
-    the one of the earliest turn counts.  Reading a conversation by (turn,
+    the one of the earliest turn counts.  Results without a call are not in the
+    output; ``results_without_call`` gives them.  Reading a conversation by (turn,
     level, call_id) puts each call after those it needs within its turn.
     """
     first = F.min(F.struct("turn", "name", "arguments")).alias("c")
@@ -117,3 +144,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         lambda f: _serialise(f, schemas),
         "conv_id long, call_id string, turn long, level double, linked boolean, errors array<string>, json string"
     ).withColumn("level", F.when(~F.isnan("level"), F.col("level")).cast("int"))
+
+
+def results_without_call(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Results whose conversation has no call of that id, or that name no conversation or id."""
+    return results.join(calls.select(KEY).distinct(), KEY, "left_anti")

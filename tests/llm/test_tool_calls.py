@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from celltrace.llm import tool_calls as tc
 
@@ -32,3 +33,26 @@ def test_calls_are_ordered_linked_and_checked(spark):
     assert got[3, "é"]["errors"] == ["tool None is not known"] and got[3, "s"]["errors"] == ["arguments.a is not of type integer"]
     assert not got[1, "x"]["errors"]
     assert tc.link_tool_calls(df.limit(0), results.limit(0), SCHEMAS).collect() == []
+
+
+def test_random_calls_against_plain_python(spark):
+    """Made-up calls with ids that JSON escapes, odd numbers, deep values and results nobody asked for."""
+    rng = random.Random(11)
+    names = ["é", 'q"x', "back\\slash", "plain", "tab\t", "😀", "{}"]
+    schema = {"go": {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}}
+    calls, levels = [], {}
+    for conv in range(30):
+        for i, name in enumerate(names):
+            needs = rng.sample(names[:i], min(i, rng.randrange(3)))
+            levels[conv, name] = 1 + max((levels[conv, n] for n in needs), default=-1)
+            calls.append((conv, name, i, "go", json.dumps({"n": rng.choice([1, None]), "from": [[{"$result": n}] for n in needs]})))
+    calls += [(99, "nan", 0, "go", '{"n": NaN}'), (99, "endless", 0, "go", '{"n": 1e999}'), (99, "deep", 0, "go", '{"n": ' + "[" * 50_000 + "]" * 50_000 + "}"),
+              (99, "type", 0, "go", '{"n": "x"}'), (99, "long", 0, "go", json.dumps({"x": "word " * 100_000}))]
+    results = spark.createDataFrame([(0, "é", 1, "ok"), (0, "nobody", 1, "lost"), (None, "é", 1, "lost")], "conv_id long, call_id string, turn long, content string")
+    table = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string")
+    got = {(r["conv_id"], r["call_id"]): r for r in tc.link_tool_calls(table, results, schema).collect()}
+    assert {k: r["level"] for k, r in got.items() if k[0] != 99} == levels and len(got) == len(calls)
+    assert all(not r["errors"] for k, r in got.items() if k[0] != 99 or k[1] == "long")
+    assert all("not a JSON object" in got[99, k]["errors"][0] for k in ("nan", "endless", "deep"))
+    assert got[99, "type"]["errors"] == ["arguments.n is not of type integer or null"]
+    assert sorted(r["content"] for r in tc.results_without_call(table, results).collect()) == ["lost", "lost"]
