@@ -39,8 +39,8 @@ TEXTS_AT_ONCE = 256
 
 SHARDS = "path string, first_doc long, shard int, n_tokens long"
 
-# White space next to white space; then only some blanks are limits.
-_RUN = re.compile(r"[^\S ] |\n(?<=\s\n)")
+# White space next to white space, or of a rare kind; then only some blanks are limits.
+_RUNS = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 # Before a blank that has something other than white space on one side.
 _LIMIT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
@@ -52,7 +52,7 @@ def cut_text(text: str) -> list[str]:
     white space together.  In most texts white space stands alone, and every
     blank and line end is a limit.
     """
-    if "  " in text or "\0" in text or _RUN.search(text):
+    if "\0" in text or any(run in text for run in _RUNS):
         return _LIMIT.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
