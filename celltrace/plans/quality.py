@@ -202,13 +202,8 @@ def validate_calls(spark: SparkSession, data_dir: str, quarantine: bool = True)
             .distinct())
 
 
-def split_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) call rows; every copy of a flagged row is quarantined."""
-    return split_flagged(call_flags(calls))
-
-
 def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) call rows from the output of ``call_flags``."""
+    """(clean, quarantined) call rows from the output of ``call_flags``; every copy of a flagged row is quarantined."""
     bad = F.lit(False)
     for r in CALL_RULES:
         bad = bad | F.coalesce(F.col(r), F.lit(False))

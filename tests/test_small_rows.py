@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from celltrace import schemas
 from celltrace.functions.phones import normalize_phone, phone_format, subscriber_key
 from celltrace.operators.range_join import interval_join
+from celltrace.operators.tables import cluster_by
 from celltrace.operators.upsert import upsert
 from celltrace.plans import detection
+from celltrace.sources.lake import from_rows
 
 ACT, DEACT, REQ = schemas.ACTIVATE, schemas.DEACTIVATE, "request"
 HOUR = "2024-01-01-9"
@@ -163,3 +165,17 @@ def test_land_csv_files(spark, tmp_path):
     assert [(r.call_id, r.part_hour, r.to_phone_enc) for r in good] == [(7, 10, "+012")]
     bad = spark.table("landed_files_quarantine_check").collect()
     assert [r.reason for r in bad] == ["field_count"]
+
+
+def test_rows_clustered_by_key_stay_together_in_order(spark):
+    rows = [_ev(ACT, None if i % 11 == 0 else f"+{i % 5}", i) for i in range(60)] + [_ev(ACT, "+1", 1)] * 2
+    table = from_rows(spark, rows, schemas.EVENTS)
+    assert table.schema == schemas.EVENTS
+    key = table.columns[1]
+    placed = cluster_by(table, key, 4).withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+    got = placed.orderBy("place").collect()
+    assert Counter(tuple(r)[:len(table.columns)] for r in got) == Counter(rows)
+    parts = {p: [r[key] for r in got if r["part"] == p] for p in {r["part"] for r in got}}
+    assert 1 < len(parts) <= 4
+    assert all(keys == sorted(keys, key=lambda k: (k is not None, k or "")) for keys in parts.values())
+    assert sum(len(set(keys)) for keys in parts.values()) == len({r[key] for r in got})
