@@ -12,7 +12,7 @@ from celltrace.functions.phones import normalize_phone, phone_format, subscriber
 from celltrace.operators.range_join import interval_join
 from celltrace.operators.tables import cluster_by
 from celltrace.operators.upsert import upsert
-from celltrace.plans import detection
+from celltrace.plans import call_analytics, detection
 from celltrace.sources.lake import from_rows
 
 ACT, DEACT, REQ = schemas.ACTIVATE, schemas.DEACTIVATE, "request"
@@ -179,3 +179,28 @@ def test_rows_clustered_by_key_stay_together_in_order(spark):
     assert 1 < len(parts) <= 4
     assert all(keys == sorted(keys, key=lambda k: (k is not None, k or "")) for keys in parts.values())
     assert sum(len(set(keys)) for keys in parts.values()) == len({r[key] for r in got})
+
+
+def _busy_subscriber(spark, copies):
+    # Made-up input: one phone in overlapping calls that reports two cells, ``copies`` times a second each.
+    calls = [_call(i, "A", 100 + i, 140 + i) for i in range(20)]
+    events = [_ev(kind, "A", t, eci=eci) for kind, times in ((ACT, range(100, 120)), (DEACT, range(140, 160))) for t in times for eci in (1, 2)]
+    events += [_ev(REQ, "A", t, eci=eci) for t in range(120, 140) for eci in (1, 2)] * copies
+    return spark.createDataFrame(calls, schemas.CALLS), spark.createDataFrame(events, schemas.EVENTS)
+
+
+def test_rows_of_a_window_do_not_grow_with_repeated_cells(spark):
+    few, many = (detection.detect_cells(*_busy_subscriber(spark, n)) for n in (1, 30))
+    assert few.count() == many.count()
+    whole = detection.detect(*_busy_subscriber(spark, 30))
+    assert many.agg(F.sum("n")).first()[0] == whole.count() > 10 * few.count()
+
+
+def test_path_of_a_call_with_two_subscribers(spark):
+    # Made-up input: one call on record with two phones, which have the same window.
+    calls = spark.createDataFrame([_call(1, "A", 100, 120), _call(1, "B", 100, 120), _call(2, "A", 100, 120)], schemas.CALLS)
+    events = [(ACT, 100, 1), (DEACT, 120, 1)]
+    rows = [_ev(kind, sub, t, eci=eci) for sub in "AB" for kind, t, eci in events] + [_ev(REQ, "B", 110, eci=2), _ev(REQ, "A", 111, eci=3)]
+    got = call_analytics.transitions(call_analytics.path_rows(calls, spark.createDataFrame(rows, schemas.EVENTS))).collect()
+    # Call 1 goes 1, 2, 3, 1 over both phones; call 2 goes 1, 3, 1.
+    assert {tuple(r) for r in got} == {(1, 2, 1), (2, 3, 1), (3, 1, 2), (1, 3, 1)}
