@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.operators.graph import connected_components, pagerank
-from celltrace.plans.call_analytics import all_hour_rows, cell_changes, transitions
+from celltrace.plans.call_analytics import all_hour_rows, cell_changes, path_rows, transitions
 from celltrace.session import materialize
+from celltrace.sources import lake
 
 
 def cell_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of cells linked by observed handovers, labelled by their smallest cell."""
     # Every cell of a path is stored with the one before it, so the detection runs once.
-    steps = materialize(cell_changes(all_hour_rows(spark, data_dir)).select("eci", "prev_eci").distinct())
+    steps = materialize(cell_changes(path_rows(lake.read_calls(spark, data_dir), lake.read_events(spark, data_dir))).select("eci", "prev_eci").distinct())
     return connected_components(steps.select("eci"), steps.where("prev_eci IS NOT NULL"), node="eci", src="prev_eci", dst="eci")
 
 
