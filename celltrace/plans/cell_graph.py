@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.operators.graph import connected_components, pagerank
-from celltrace.plans.call_analytics import all_hour_rows, cell_changes, path_rows, transitions
+from celltrace.plans.call_analytics import cell_changes, handover_edges, path_rows
 from celltrace.session import materialize
 from celltrace.sources import lake
 
@@ -20,6 +20,5 @@ def cell_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of cells over handover counts, damping 0.85."""
-    edges = transitions(all_hour_rows(spark, data_dir))
-    return (pagerank(edges, src="from_eci", dst="to_eci", weight="n_transitions")
+    return (pagerank(handover_edges(spark, data_dir), src="from_eci", dst="to_eci", weight="n_transitions")
             .select(F.col("node").alias("eci"), F.col("rank").cast("double").alias("rank")))
