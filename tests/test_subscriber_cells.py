@@ -99,3 +99,10 @@ def test_levels_of_bins_find_every_pair_once(spark):
     assert levels > 2
     got = interval_join(left, right, [("k", "pk")], "lo", "hi", "t", bin_size=5, levels=levels).select("id", "p").collect()
     assert sorted(map(tuple, got)) == sorted((i, p) for i, _, lo, hi in spans for p, _, t in points if lo <= t <= hi)
+
+
+def test_stays_share_one_layout(spark):
+    events = spark.range(1000).selectExpr("cast(id % 7 AS string) AS number", "id % 5 AS eci", "id * 60 AS event_time")
+    plan = subscriber_cells.cell_stays(events)._jdf.queryExecution().executedPlan().toString()
+    # Shuffles before equal ones are reused; 32 when every step dealt the rows anew.
+    assert plan.count("Exchange hashpartitioning") <= 18
