@@ -106,3 +106,11 @@ def test_stays_share_one_layout(spark):
     plan = subscriber_cells.cell_stays(events)._jdf.queryExecution().executedPlan().toString()
     # Shuffles before equal ones are reused; 32 when every step dealt the rows anew.
     assert plan.count("Exchange hashpartitioning") <= 18
+
+
+def test_windows_hold_each_second_and_cell_once(spark):
+    # Made-up input: one call whose phone sends many kinds of event from one cell in one second.
+    versions = spark.createDataFrame([(1, 100, 120, "5")], "call_id long, start_ts long, end_call_ts long, number string")
+    events = [(kind, "5", 1, 7, t, "h") for kind, t in [(schemas.ACTIVATE, 100), (schemas.DEACTIVATE, 120), *((f"kind {i}", 110) for i in range(50))]]
+    _, inside = subscriber_cells.call_windows(versions, spark.createDataFrame(events, schemas.EVENTS))
+    assert sorted(r.event_time for r in inside.collect()) == [100, 110, 120]
