@@ -97,7 +97,7 @@ def _climbed(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     tops = reduce(DataFrame.unionByName, [n.where("members = 1").select("tree", "digest") for n in [placed, *levels]])
     none = F.array().cast(PROOF)
     if not levels:
-        return placed.withColumn("steps", none), tops
+        return placed.select("tree", "row", none.alias("steps")), tops
     runs = levels[0].select("tree", "place", "children")
     if len(levels) > 1:
         runs = runs.join(_paths(levels).where("level = 1").select("tree", "place", "steps"), ["tree", "place"], "left")
