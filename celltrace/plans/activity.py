@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from celltrace.functions.phones import normalize_phone, subscriber_key
 from celltrace.operators.bearer import bearer_markers
+from celltrace.operators.dealing import tasks_for
 from celltrace.operators.ordered import BUCKET_SECONDS, latest_value, next_row
 from celltrace.operators.range_join import interval_join, levels_for
 from celltrace.schemas import ACTIVATE
@@ -146,16 +147,31 @@ def overlapping_calls(spark: SparkSession, data_dir: str, bin_size: int = 300) -
     So spans meet starts in a range join: calls are compared with those that start
     while they run, and a span of any length, such as one with its end in
     milliseconds, costs a few hundred rows.
+
+    Two calls with one span each meet once, so their pairs, which can be far more
+    than the calls, are neither shuffled nor kept to find repeats.  Only pairs
+    with a call that is on record with several spans can repeat.
     """
-    spans = (lake.read_calls(spark, data_dir)
-             .select(subscriber_key().alias("join_key"), "call_id", "start_ts", "end_call_ts")
-             .where(F.col("join_key").isNotNull() & (F.col("end_call_ts") >= F.col("start_ts")))
-             .distinct())
-    starts = spans.select(F.col("join_key").alias("_key"), F.col("call_id").alias("_id"), F.col("start_ts").alias("_start"))
-    levels = levels_for(lake.read_calls(spark, data_dir), F.col("start_ts"), F.col("end_call_ts"), bin_size)
-    pairs = interval_join(spans, starts, on=[("join_key", "_key")], lo="start_ts", hi="end_call_ts", time="_start", bin_size=bin_size, levels=levels)
-    return (pairs.where("call_id != _id")
-            .select("join_key", F.least("call_id", "_id").alias("call_id_a"), F.greatest("call_id", "_id").alias("call_id_b")).distinct())
+    calls = lake.read_calls(spark, data_dir)
+    levels, tasks = levels_for(calls, F.col("start_ts"), F.col("end_call_ts"), bin_size), tasks_for(calls)
+    rows = (calls.select(subscriber_key().alias("join_key"), "call_id", "start_ts", "end_call_ts")
+            .where(F.col("join_key").isNotNull() & (F.col("end_call_ts") >= F.col("start_ts"))).repartition(tasks, "join_key", "call_id"))
+    each = rows.groupBy("join_key", "call_id").agg(F.min("start_ts").alias("start_ts"), F.max("start_ts").alias("_last_start"),
+                                                   F.min("end_call_ts").alias("end_call_ts"), F.max("end_call_ts").alias("_last_end"))
+    one_span = (F.col("start_ts") == F.col("_last_start")) & (F.col("end_call_ts") == F.col("_last_end"))
+    single = each.where(one_span).select(*rows.columns)
+    several = rows.join(each.where(~one_span).select("join_key", "call_id"), ["join_key", "call_id"], "left_semi").select(*rows.columns).distinct()
+
+    def meetings(spans: DataFrame, others: DataFrame) -> DataFrame:
+        starts = others.select(F.col("join_key").alias("_key"), F.col("call_id").alias("_id"), F.col("start_ts").alias("_start"))
+        return interval_join(spans, starts, on=[("join_key", "_key")], lo="start_ts", hi="end_call_ts", time="_start",
+                             bin_size=bin_size, levels=levels, tasks=tasks).where("call_id != _id")
+
+    pair = ["join_key", F.least("call_id", "_id").alias("call_id_a"), F.greatest("call_id", "_id").alias("call_id_b")]
+    # Calls that start in the same second find each other; one of the two counts.
+    once = meetings(single, single).where("start_ts < _start OR call_id < _id").select(*pair)
+    repeated = meetings(several, single.unionByName(several)).select(*pair).unionByName(meetings(single, several).select(*pair))
+    return once.unionByName(repeated.distinct())
 
 
 # ------------------------------------------------------ expected-result SQL
