@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from celltrace.functions.phones import normalize_phone, subscriber_key
 from celltrace.operators.bearer import bearer_markers
-from celltrace.operators.dealing import tasks_for
+from celltrace.operators.dealing import dealt, tasks_for
 from celltrace.operators.ordered import BUCKET_SECONDS, latest_value, next_row
 from celltrace.operators.range_join import interval_join, levels_for
 from celltrace.schemas import ACTIVATE
@@ -29,8 +29,8 @@ def direction() -> F.Column:
 
 def subscriber_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct cells per subscriber and filed hour."""
-    ev = lake.read_events(spark, data_dir).where(F.col("msisdn").isNotNull())
-    per_cell = ev.groupBy("msisdn", "date_hour", "eci").agg(F.count(F.lit(1)).alias("n"))
+    ev = lake.read_events(spark, data_dir).where(F.col("msisdn").isNotNull()).select("msisdn", "date_hour", "eci")
+    per_cell = dealt(ev, "msisdn", "date_hour").groupBy("msisdn", "date_hour", "eci").agg(F.count(F.lit(1)).alias("n"))
     return (per_cell.groupBy("msisdn", "date_hour")
             .agg(F.sum("n").cast("long").alias("n_events"), F.count("eci").alias("n_cells")))
 

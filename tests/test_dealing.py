@@ -43,6 +43,13 @@ def test_shares_stay_small_as_tables_grow():
         assert rows / tasks_for_rows(rows) <= (1 if rows <= 200 * ROWS_PER_TASK else 10) * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("job, sql", [(activity.subscriber_hourly_events, activity.SUBSCRIBER_HOURLY_EVENTS_SQL)])
+def test_rows_are_dealt_before_they_are_grouped(spark, folder, job, sql):
+    got = job(spark, folder)
+    assert "Aggregate" not in plan_of(got).rpartition("Exchange")[2]
+    assert_same_bag(got.collect(), connection(folder).execute(sql).fetchall())
+
+
 def test_overlaps_of_calls_with_one_span_are_not_collected(spark, folder):
     got = activity.overlapping_calls(spark, folder)
     above_join = plan_of(got).partition("Join")[0]
