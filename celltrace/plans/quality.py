@@ -16,6 +16,7 @@ from celltrace import schemas
 from celltrace.functions.clock import floor_div, hour_label, label_to_hour_index, utc_day, utc_hour
 from celltrace.functions.phones import is_canonical_phone, normalize_phone, phone_format, subscriber_key
 from celltrace.operators.bearer import bearer_markers
+from celltrace.operators.dealing import dealt
 from celltrace.operators.tables import write_table
 from celltrace.session import materialize, table_location
 from celltrace.plans.detection import DEFAULT_DATE, DEFAULT_HOUR
@@ -77,7 +78,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_duplicates_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and extra copies per filed hour."""
-    counted = lake.read_events(spark, data_dir).groupBy(*schemas.EVENT_COLUMNS).agg(
+    counted = dealt(lake.read_events(spark, data_dir), *schemas.EVENT_COLUMNS).groupBy(*schemas.EVENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"))
     return (counted.groupBy("date_hour")
             .agg(F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -7,7 +7,7 @@ import pytest
 
 from celltrace import schemas
 from celltrace.operators.dealing import ROWS_PER_TASK, tasks_for_rows
-from celltrace.plans import activity
+from celltrace.plans import activity, quality
 
 from .conftest import assert_same_bag
 
@@ -43,7 +43,8 @@ def test_shares_stay_small_as_tables_grow():
         assert rows / tasks_for_rows(rows) <= (1 if rows <= 200 * ROWS_PER_TASK else 10) * ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("job, sql", [(activity.subscriber_hourly_events, activity.SUBSCRIBER_HOURLY_EVENTS_SQL)])
+@pytest.mark.parametrize("job, sql", [(activity.subscriber_hourly_events, activity.SUBSCRIBER_HOURLY_EVENTS_SQL),
+                                      (quality.event_duplicates_hourly, quality.EVENT_DUPLICATES_BY_HOUR_SQL)])
 def test_rows_are_dealt_before_they_are_grouped(spark, folder, job, sql):
     got = job(spark, folder)
     assert "Aggregate" not in plan_of(got).rpartition("Exchange")[2]
