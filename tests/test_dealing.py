@@ -7,7 +7,8 @@ import pytest
 
 from celltrace import schemas
 from celltrace.operators.dealing import ROWS_PER_TASK, tasks_for_rows
-from celltrace.plans import activity, quality
+from celltrace.plans import activity, detection, quality
+from celltrace.sources import lake
 
 from .conftest import assert_same_bag
 
@@ -58,3 +59,8 @@ def test_overlaps_of_calls_with_one_span_are_not_collected(spark, folder):
     want = connection(folder).execute(activity.OVERLAPPING_CALLS_SQL).fetchall()
     assert len(want) > 5
     assert_same_bag(got.collect(), want)
+
+
+def test_detected_cells_are_joined_in_as_many_tasks_as_rows_need(spark, folder):
+    plan = plan_of(detection.detect_cells(lake.read_calls(spark, folder), lake.read_events(spark, folder)))
+    assert plan.count("REPARTITION_BY_NUM") == 3
