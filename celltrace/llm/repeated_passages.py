@@ -33,7 +33,6 @@ PASSAGE = 100
 ANCHOR = 48
 BYTES_AT_ONCE = 1 << 21
 MERGE_BYTES = 1 << 19
-BROADCAST_SEGMENTS = 1_000_000
 CROWD = 2_000
 FILTER_BITS = 26
 PIECE = 6
@@ -115,12 +114,24 @@ def _segment_rows(batch: pa.RecordBatch, parts: list[tuple[int, int, bytes]]) ->
         "lead": pa.array(lead.astype(np.int32)), "passages": pa.array(count.astype(np.int32))})
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one: they move to their segments, and again to what is removed from them."""
+    for batch in batches:
+        texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_pydict({**{c: batch[c] for c in ("doc_id", *KEY)}, "n_bytes": pa.array(map(len, texts), pa.int64()),
+                                          "packed": pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())})
+
+
+def _unpacked(packed: bytes, n_bytes: int) -> bytes:
+    return pa.decompress(packed, n_bytes, "zstd", asbytes=True) if n_bytes else b""
+
+
 def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of each wanted segment, as segments whose anchor is what all passages of a piece have in common."""
     schema = pa.schema([(n, pa.int32() if n in ("lead", "passages") else pa.int64()) for n in ("doc", "tie", "anchor", "whole", "start", "lead", "passages")])
     for batch in batches:
         for row in batch.to_pylist():
-            text, out = row["text"].encode(), []
+            text, out = _unpacked(row["packed"], row["n_bytes"]), []
             for s in row["wanted"]:
                 place, least = s["start"] + s["lead"], s["lead"] - s["passages"] + 1  # of the anchor; bytes before it in the last passage
                 for group in range(least // PIECE, s["lead"] // PIECE + 1):
@@ -138,7 +149,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {k: [] for k in ("anchor", "doc", "tie", "start", "bytes")}
         for row in batch.to_pylist():
-            text = row["text"].encode()
+            text = _unpacked(row["packed"], row["n_bytes"])
             for s in row["wanted"]:
                 for k, v in (("anchor", s["anchor"]), ("doc", row["doc"]), ("tie", row["tie"]), ("start", s["start"]),
                              ("bytes", text[s["start"]: s["start"] + s["passages"] + PASSAGE - 1])):
@@ -178,8 +189,8 @@ def _shared_spans(rows: list[dict]) -> pa.RecordBatch:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans"))):
-            data, merged = (text or "").encode(), []
+        for doc_id, packed, n_bytes, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "packed", "n_bytes", "spans"))):
+            data, merged = _unpacked(packed, n_bytes), []
             for s in sorted(spans or [], key=lambda s: s["start"]):
                 if merged and s["start"] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], s["end"])
@@ -232,18 +243,18 @@ def _shared(texts: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Iterato
                      .where("n > 1").select("anchor"), "shared-anchors")
     bits = texts.sparkSession.sparkContext.broadcast(_filter_of(several))
     shared = stored(texts.mapInArrow(lambda b: _passing(find(b), bits.value), SEGMENT).join(several, "anchor"), "shared-segments")
-    kinds = shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first"))
+    kinds = stored(shared.groupBy("anchor", "whole").agg(F.min(F.struct(*KEY, "start", "lead", "passages")).alias("first")), "kinds-of-segments")
     earlier = F.struct("first.doc", "first.tie", "first.start") < F.struct(*KEY, "start")
     copied = shared.join(kinds, ["anchor", "whole"]).where(earlier).select(
         *KEY, "start", (F.col("start") + F.col("passages") + PASSAGE - 1).alias("end"))
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    return copied, stored(kinds.join(mixed, "anchor").select("anchor", "kinds", "first.*"), "kinds-of-segments")
+    return copied, stored(kinds.join(mixed, "anchor").select("anchor", "kinds", "first.*"), "mixed-segments")
 
 
 def _with_text(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """Texts with the list of their ``wanted`` segments; few enough segments travel to the texts."""
+    """Packed texts with the list of their ``wanted`` segments."""
     wanted = segments.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "lead", "passages")).alias("wanted"))
-    return texts.join(F.broadcast(wanted) if segments.count() <= BROADCAST_SEGMENTS else wanted, KEY)
+    return texts.join(wanted, KEY)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -254,19 +265,23 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     and get the same result.  A character cut in half shows as a replacement
     mark in ``kept``; the checksum is of the bytes themselves.
     """
-    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tie"))
-    long_ones = keyed.where(F.octet_length("text") >= PASSAGE).select(*KEY, "text")
-    copied, mixed = _shared(long_ones, _find_segments)
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"))
+    # Where every id names one row, nothing else is needed to tell texts apart, and segments stay short.
+    unique = keyed.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+    keyed = keyed.withColumn("tie", F.lit(0).cast("long") if unique else F.xxhash64("text"))
+    long_ones = keyed.where(F.octet_length("text") >= PASSAGE)
+    packed = [d.mapInArrow(_pack, "doc_id long, doc long, tie long, n_bytes long, packed binary") for d in (keyed, long_ones)]
+    copied, mixed = _shared(long_ones.select(*KEY, "text"), _find_segments)
     crowded = mixed.where(F.col("kinds") > CROWD)
     if not crowded.isEmpty():
-        copied_pieces, pieces = _shared(_with_text(long_ones, crowded), _divide)
+        copied_pieces, pieces = _shared(_with_text(packed[1], crowded), _divide)
         copied, mixed = copied.unionByName(copied_pieces), mixed.where(F.col("kinds") <= CROWD).unionByName(pieces)
-    cut = _with_text(long_ones, mixed).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
+    cut = _with_text(packed[1], mixed).mapInArrow(_cut_out, "anchor long, doc long, tie long, start long, bytes binary")
     compared = (cut.repartition("anchor").dropDuplicates(["anchor", *KEY, "start"]).sortWithinPartitions("anchor")
                 .mapInArrow(_compare, "doc long, tie long, start long, end long"))
     spans = (copied.unionByName(stored(compared, "repeated-spans")).groupBy(*KEY)
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return keyed.join(spans, KEY, "left").select("doc_id", "text", "spans").mapInArrow(
+    return packed[0].join(spans, KEY, "left").select("doc_id", "packed", "n_bytes", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 

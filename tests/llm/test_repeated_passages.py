@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from celltrace.llm import interleaved_bwt, repeated_passages as rp
@@ -38,6 +39,14 @@ def test_blocks_are_the_repeated_substrings():
     assert sorted(map(sorted, got.values())) == sorted(sorted(e) for e in expected.values() if len(e) > 1)
 
 
+def test_texts_travel_compressed():
+    texts = [None, "", "é", "a passage that is repeated. " * 400]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, None, 4], "doc": [1, 2, 3, 4], "tie": [0] * 4, "text": texts})
+    packed = next(rp._pack(iter([batch]))).to_pylist()
+    assert [rp._unpacked(r["packed"], r["n_bytes"]) for r in packed] == [(t or "").encode() for t in texts]
+    assert 10 * len(packed[3]["packed"]) < packed[3]["n_bytes"]
+
+
 @pytest.mark.parametrize("crowd", [1, 2_000])
 def test_documents_equal_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(rp, "CROWD", crowd)
